@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from moodlens.operators.ranking import global_rank, top_k
 
-RANK_ORDER = [F.col("n_videos").desc(), F.col("term").asc()]
+def rank_order():
+    return [F.col("n_videos").desc(), F.col("term").asc()]
 
 
 def term_counts(prepared: DataFrame) -> DataFrame:
@@ -17,11 +18,11 @@ def term_counts(prepared: DataFrame) -> DataFrame:
 
 
 def object_frequencies(prepared: DataFrame) -> DataFrame:
-    return global_rank(term_counts(prepared), RANK_ORDER, "rank")
+    return global_rank(term_counts(prepared), rank_order(), "rank")
 
 
 def top_terms(prepared: DataFrame, k: int = 20) -> DataFrame:
-    return top_k(term_counts(prepared), RANK_ORDER, k, "rank").select("term", "n_videos", "rank")
+    return top_k(term_counts(prepared), rank_order(), k, "rank").select("term", "n_videos", "rank")
 
 
 def distinct_terms(prepared: DataFrame) -> DataFrame:

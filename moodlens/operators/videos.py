@@ -179,20 +179,19 @@ def strip_openings(captions: DataFrame) -> DataFrame:
     )
 
 
-def prepare_text(snapshots: DataFrame, captions: DataFrame, cleaner: TextCleaner) -> DataFrame:
-    """Latest snapshot joined to latest successful caption, both texts cleaned.
+def prepare_described(described: DataFrame, cleaner: TextCleaner) -> DataFrame:
+    """Clean the generated texts of described videos and extract their object-term sets.
 
-    Rows missing a count, a text or a cleaned text are dropped; ``object_terms`` is the
-    sorted set of object words left after removing generic caption words.
+    ``described`` has video_id, webVideoUrl, the four counts, and the raw ``summary`` and
+    ``object`` of each video's current successful description. Openings are stripped,
+    both texts cleaned, incomplete rows dropped.
     """
-    meta = latest_snapshots(snapshots).select("video_id", "webVideoUrl", *COUNT_COLUMNS)
-    text = latest_success(captions).select(
-        "video_id",
+    text = described.select(
+        "video_id", "webVideoUrl", *COUNT_COLUMNS,
         T.strip_phrase(F.col("summary"), T.SUMMARY_OPENING).alias("summary"),
         T.strip_phrase(F.col("object"), T.OBJECT_OPENING).alias("object"),
     )
-    joined = meta.join(text, "video_id")
-    cleaned = joined.withColumn("clean", cleaner.clean(F.col("summary"))).withColumn(
+    cleaned = text.withColumn("clean", cleaner.clean(F.col("summary"))).withColumn(
         "object_clean", cleaner.clean(F.col("object"))
     )
     required = [*COUNT_COLUMNS, "summary", "object", "clean", "object_clean"]
@@ -201,3 +200,13 @@ def prepare_text(snapshots: DataFrame, captions: DataFrame, cleaner: TextCleaner
         "video_id", "webVideoUrl", *COUNT_COLUMNS, "summary", "object", "clean", "object_clean",
         "object_terms",
     )
+
+
+def prepare_text(snapshots: DataFrame, captions: DataFrame, cleaner: TextCleaner) -> DataFrame:
+    """Latest snapshot joined to the latest successful caption, then ``prepare_described``.
+
+    Both sides are reduced per video_id, so the join needs no further exchange.
+    """
+    meta = latest_snapshots(snapshots).select("video_id", "webVideoUrl", *COUNT_COLUMNS)
+    text = latest_success(captions).select("video_id", "summary", "object")
+    return prepare_described(meta.join(text, "video_id"), cleaner)

@@ -121,3 +121,50 @@ def summary_match_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def summary_similarity_by_annotator(spark: SparkSession, root: str) -> DataFrame:
     return S.similarity_by_annotator(_validated(spark, root))
+
+
+# ---- describing videos with a caller-supplied model --------------------------------
+
+def describe_videos(spark: SparkSession, root: str, describer, media_root: str = "",
+                    table: str | None = None, partitions: int | None = None) -> DataFrame:
+    """Run ``describer`` on every video lacking a successful description and keep the results.
+
+    Metadata comes from each video's newest snapshot (declared schema). Each run appends
+    its attempts to the described table, so a rerun after a stop only describes videos
+    that still lack a success, and later jobs read the table instead of rerunning the model.
+    Returns one row per video: its successful description if any, else its latest failure.
+    """
+    import time
+
+    from moodlens.operators.describe import describe_media
+
+    table = table or output_path(spark, "described_videos")
+    latest = V.latest_snapshots(_snapshots(spark, root)).select(
+        "video_id", "webVideoUrl", "file_name",
+        V.media_path(F.col("file_name"), media_root).alias("media_path"),
+        "playCount", "commentCount", "diggCount", "shareCount",
+    )
+    try:
+        done = spark.read.parquet(table).where(F.col("error").isNull()).select("video_id").distinct()
+        pending = latest.join(done, "video_id", "left_anti")
+    except Exception:
+        pending = latest
+    n = partitions or spark.sparkContext.defaultParallelism
+    described = describe_media(pending.repartition(n, "video_id"), describer)
+    described.withColumn("run_id", F.lit(time.time_ns())).write.mode("append").parquet(table)
+    return current_descriptions(spark.read.parquet(table))
+
+
+def current_descriptions(attempts: DataFrame) -> DataFrame:
+    """Per video: the latest successful description, else the latest failure."""
+    cols = ["webVideoUrl", "file_name", "media_path", "playCount", "commentCount", "diggCount",
+            "shareCount", "object", "summary", "error"]
+    best = attempts.groupBy("video_id").agg(
+        F.max(F.struct(F.col("error").isNull().alias("ok"), F.col("run_id"), *[F.col(c) for c in cols])).alias("b")
+    )
+    return best.select("video_id", *[F.col(f"b.{c}").alias(c) for c in cols])
+
+
+def prepare_described_videos(spark: SparkSession, root: str, described: DataFrame) -> DataFrame:
+    ok = described.where(F.col("error").isNull())
+    return V.prepare_described(ok, cleaner_for(spark, root))

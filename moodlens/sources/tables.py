@@ -103,10 +103,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def stream_table(spark: SparkSession, path: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Read a folder of columnar files of table ``name`` as a stream, in file order."""
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int = 1,
+                 file_glob: str | None = None) -> DataFrame:
+    """Stream the files of table ``name`` found in ``folder``, oldest first, with its schema.
+
+    By default the files named ``<name>.parquet`` are picked; pass ``file_glob`` (for
+    example ``*.parquet``) when ``folder`` holds only that table's part files.
+    """
     return (
         spark.readStream.schema(SCHEMAS[name])
         .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(path)
+        .option("pathGlobFilter", file_glob or f"{name}.parquet")
+        .parquet(folder)
     )
