@@ -187,3 +187,95 @@ def approx_vocabulary_size(spark: SparkSession, root: str) -> DataFrame:
     return per_row.join(sizes, "source", "left").select(
         "source", "n_rows", F.coalesce("n_distinct_tokens", F.lit(0)).cast("long").alias("n_distinct_tokens")
     )
+
+
+# ---- reference SQL (DuckDB dialect) over the raw tables, registered under their names --
+
+STARS_TO_POLARITY_SQL = """
+SELECT review_id, stars,
+       CASE WHEN stars IS NULL OR isnan(stars) THEN NULL
+            WHEN stars <= 2 THEN -1 WHEN stars = 3 THEN 0 ELSE 1 END::INTEGER AS polarity
+FROM business_reviews
+"""
+
+NORMALIZE_TEXT_SQL = """
+SELECT review_id, lower(regexp_replace(text, '[^A-Za-z'']+', ' ', 'g')) AS normalized
+FROM business_reviews
+"""
+
+# Tokens: split on spaces, then detach one final clitic from a non-empty stem.
+TOKENIZE_TEXT_SQL = """
+WITH n AS (
+  SELECT review_id, lower(regexp_replace(text, '[^A-Za-z'']+', ' ', 'g')) AS t FROM business_reviews
+)
+SELECT review_id,
+  CASE WHEN t IS NULL THEN NULL ELSE flatten(list_transform(
+    list_filter(string_split(t, ' '), lambda x: x <> ''),
+    lambda x: CASE
+      WHEN regexp_matches(x, '^.+n''t$') THEN [left(x, length(x) - 3), 'n''t']
+      WHEN regexp_matches(x, '^.+''(s|m|re|ve|ll|d)$')
+        THEN [regexp_extract(x, '^(.+)(''(s|m|re|ve|ll|d))$', 1), regexp_extract(x, '^(.+)(''(s|m|re|ve|ll|d))$', 2)]
+      ELSE [x] END)) END AS tokens
+FROM n
+"""
+
+# The whole cleaning rule, with the lexicon applied through a join on token positions.
+CLEAN_CORPUS_TEXT_SQL = """
+WITH tok AS (""" + TOKENIZE_TEXT_SQL + """),
+pos AS (
+  SELECT review_id, u.i AS i, u.t AS t
+  FROM tok, LATERAL (SELECT unnest(tokens) AS t, generate_subscripts(tokens, 1) AS i) u
+),
+kept AS (
+  SELECT p.review_id, p.i, coalesce(l.lemma, p.t) AS lemma
+  FROM pos p LEFT JOIN lemma_lexicon l ON l.form = p.t
+  WHERE p.t NOT IN (SELECT word FROM stop_words)
+    AND p.t NOT IN ('n''t', '''s', '''m', '''re', '''ve', '''ll', '''d')
+),
+terms AS (
+  SELECT review_id, list(lemma ORDER BY i) AS terms FROM kept
+  WHERE lemma NOT IN ('cq', 'rg', 'bb') GROUP BY review_id
+)
+SELECT r.review_id,
+  CASE WHEN len(t.terms) >= 3 THEN array_to_string(t.terms, ' ') END AS clean
+FROM business_reviews r LEFT JOIN terms t USING (review_id)
+"""
+
+REVIEW_POLARITY_BY_BUSINESS_SQL = """
+WITH p AS (
+  SELECT business_id,
+         CASE WHEN stars IS NULL OR isnan(stars) THEN NULL
+              WHEN stars <= 2 THEN -1 WHEN stars = 3 THEN 0 ELSE 1 END AS polarity
+  FROM business_reviews
+)
+SELECT business_id, count(*)::BIGINT AS n_reviews,
+       count(*) FILTER (WHERE polarity = -1)::BIGINT AS n_negative,
+       count(*) FILTER (WHERE polarity = 0)::BIGINT AS n_neutral,
+       count(*) FILTER (WHERE polarity = 1)::BIGINT AS n_positive,
+       count(*) FILTER (WHERE polarity IS NULL)::BIGINT AS n_unrated
+FROM p GROUP BY business_id
+"""
+
+UNION_CORPORA_SQL = """
+SELECT 'tweet' AS source, CAST(tweet_id AS VARCHAR) AS source_key, clean_text,
+       CASE WHEN category IN (-1, 0, 1) AND NOT isnan(category) THEN category::INTEGER END AS category
+FROM tweet_posts
+UNION ALL
+SELECT 'comment', CAST(comment_id AS VARCHAR), clean_comment,
+       CASE WHEN category IN (-1, 0, 1) THEN category::INTEGER END
+FROM forum_comments
+UNION ALL
+SELECT 'review', review_id, text,
+       CASE WHEN stars IS NULL OR isnan(stars) THEN NULL
+            WHEN stars <= 2 THEN -1 WHEN stars = 3 THEN 0 ELSE 1 END::INTEGER
+FROM business_reviews
+"""
+
+UNION_CORPORA_VALID_SQL = (
+    "SELECT *, (clean_text IS NOT NULL AND category IS NOT NULL) AS valid FROM (" + UNION_CORPORA_SQL + ")"
+)
+
+DEDUPLICATE_CORPUS_SQL = (
+    "SELECT clean_text, category, count(*)::BIGINT AS n FROM (" + UNION_CORPORA_SQL + ") "
+    "WHERE clean_text IS NOT NULL AND category IS NOT NULL GROUP BY clean_text, category"
+)

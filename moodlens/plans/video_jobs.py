@@ -168,3 +168,81 @@ def current_descriptions(attempts: DataFrame) -> DataFrame:
 def prepare_described_videos(spark: SparkSession, root: str, described: DataFrame) -> DataFrame:
     ok = described.where(F.col("error").isNull())
     return V.prepare_described(ok, cleaner_for(spark, root))
+
+
+# ---- reference SQL (DuckDB dialect) over the raw tables, registered under their names --
+
+LATEST_VIDEO_SNAPSHOTS_SQL = """
+SELECT s.video_id, s.author_handle, s.file_name, s.webVideoUrl, s.createTime, s.scraped_at,
+       s.playCount, s.diggCount, s.commentCount, s.shareCount, s.duration_s, c.n_snapshots
+FROM (SELECT DISTINCT ON (video_id) * FROM short_videos ORDER BY video_id, scraped_at DESC) s
+JOIN (SELECT video_id, count(DISTINCT scraped_at)::BIGINT AS n_snapshots FROM short_videos GROUP BY video_id) c
+USING (video_id)
+"""
+
+CAPTION_UPSERT_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY video_id
+              ORDER BY (result IS NOT NULL) DESC, described_at DESC, caption_id DESC) AS rn,
+         count(*) OVER (PARTITION BY video_id) AS n_attempts
+  FROM video_captions
+)
+SELECT video_id, caption_id, model_name, described_at, result.object AS object, result.summary AS summary,
+       CASE WHEN result IS NULL THEN error END AS error, n_attempts::BIGINT AS n_attempts
+FROM ranked WHERE rn = 1
+"""
+
+VIDEOS_PENDING_DESCRIPTION_SQL = """
+WITH latest AS (SELECT DISTINCT ON (video_id) video_id, file_name FROM short_videos ORDER BY video_id, scraped_at DESC),
+failed AS (
+  SELECT video_id, count(*)::BIGINT AS n_failed,
+         arg_max(error, (described_at, caption_id)) AS last_error
+  FROM video_captions WHERE result IS NULL GROUP BY video_id
+)
+SELECT l.video_id, l.file_name, coalesce(f.n_failed, 0)::BIGINT AS n_failed, f.last_error
+FROM latest l LEFT JOIN failed f USING (video_id)
+WHERE l.video_id NOT IN (SELECT video_id FROM video_captions WHERE result IS NOT NULL)
+"""
+
+UNPACK_CAPTION_RESULT_SQL = """
+SELECT caption_id, video_id, result.object AS object, result.summary AS summary, error FROM video_captions
+"""
+
+MEDIA_PATHS_SQL = "SELECT video_id, file_name, '' || file_name AS media_path FROM short_videos"
+
+CAPTION_FAILURE_REPORT_SQL = """
+WITH ok AS (SELECT DISTINCT video_id FROM video_captions WHERE result IS NOT NULL)
+SELECT model_name, error, count(*)::BIGINT AS n_attempts, count(DISTINCT c.video_id)::BIGINT AS n_videos,
+       count(DISTINCT ok.video_id)::BIGINT AS n_recovered
+FROM video_captions c LEFT JOIN ok USING (video_id)
+WHERE error IS NOT NULL GROUP BY model_name, error
+"""
+
+STRIP_CAPTION_PHRASES_SQL = """
+SELECT caption_id, video_id, replace(result.summary, 'In the video,', '') AS summary_stripped,
+       replace(result.object, 'The video', '') AS object_stripped
+FROM video_captions
+"""
+
+ATTACH_GENERATED_SUMMARIES_SQL = """
+WITH best AS (
+  SELECT DISTINCT ON (video_id) video_id, result.summary AS summary FROM video_captions
+  WHERE result IS NOT NULL ORDER BY video_id, described_at DESC, caption_id DESC
+),
+gen AS (
+  SELECT u.webVideoUrl, u.video_id, b.summary
+  FROM (SELECT DISTINCT webVideoUrl, video_id FROM short_videos WHERE webVideoUrl IS NOT NULL) u
+  LEFT JOIN best b USING (video_id)
+)
+SELECT a.annotation_id, a.webVideoUrl, a.annotator, a.summary_from_human, g.video_id, g.summary
+FROM summary_annotations a LEFT JOIN gen g ON a.webVideoUrl = g.webVideoUrl
+"""
+
+SUMMARY_MATCH_COVERAGE_SQL = """
+WITH att AS (""" + ATTACH_GENERATED_SUMMARIES_SQL + """)
+SELECT annotator, count(DISTINCT annotation_id)::BIGINT AS n_annotations,
+       count(DISTINCT annotation_id) FILTER (WHERE video_id IS NOT NULL)::BIGINT AS n_matched,
+       count(DISTINCT annotation_id) FILTER (WHERE summary IS NOT NULL)::BIGINT AS n_with_summary,
+       count(DISTINCT annotation_id) FILTER (WHERE webVideoUrl IS NULL)::BIGINT AS n_null_url
+FROM att GROUP BY annotator
+"""
