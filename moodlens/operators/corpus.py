@@ -118,9 +118,9 @@ def cleaned_duplicates(corpus: DataFrame) -> DataFrame:
     )
 
 
-def _first_occurrence_marks(tokens):
-    """Tokens sorted, each marked true on its first occurrence within the row."""
-    s = F.array_sort(tokens)
+def _first_occurrence_marks(sorted_tokens):
+    """Each token of a sorted array marked true on its first occurrence within the row."""
+    s = sorted_tokens
     return F.transform(
         s,
         lambda x, i: F.struct(
@@ -133,10 +133,11 @@ def _first_occurrence_marks(tokens):
 def vocabulary(corpus: DataFrame) -> DataFrame:
     """Per token: all occurrences, rows containing it, and rank by occurrences then token.
 
-    Each row's tokens are sorted in place to mark first occurrences, so one aggregation
+    Each row's tokens are sorted once to mark first occurrences, so one aggregation
     (combined map-side) gives both counts without a per-row regrouping.
     """
-    marked = corpus.select(F.explode(_first_occurrence_marks(T.split_clean("clean"))).alias("m"))
+    sorted_tokens = corpus.select(F.array_sort(T.split_clean("clean")).alias("s"))
+    marked = sorted_tokens.select(F.explode(_first_occurrence_marks(F.col("s"))).alias("m"))
     counts = marked.groupBy(F.col("m.token").alias("token")).agg(
         F.count(F.lit(1)).alias("n_occurrences"),
         F.count_if(F.col("m.first")).alias("n_rows"),

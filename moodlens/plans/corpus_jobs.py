@@ -10,16 +10,29 @@ from moodlens.functions import text as T
 from moodlens.operators import corpus as C
 from moodlens.operators import profiling
 from moodlens.operators.cleaning import TextCleaner
-from moodlens.session import output_path
+from moodlens.session import output_path, spread
 from moodlens.sources.tables import read_table
 
 
+_CLEANERS: dict[tuple[int, str], TextCleaner] = {}
+
+
 def cleaner_for(spark: SparkSession, root: str) -> TextCleaner:
-    return TextCleaner(read_table(spark, root, "stop_words"), read_table(spark, root, "lemma_lexicon"))
+    """The cleaning rule with the stop words and lexicon of ``root``.
+
+    Built once per session and folder: building checks both tables' sizes and
+    broadcasts the lexicon, which later jobs of the same session reuse.
+    """
+    key = (id(spark.sparkContext._jsc), root)
+    if key not in _CLEANERS:
+        _CLEANERS[key] = TextCleaner(
+            read_table(spark, root, "stop_words"), read_table(spark, root, "lemma_lexicon")
+        )
+    return _CLEANERS[key]
 
 
 def _reviews(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "business_reviews")
+    return spread(read_table(spark, root, "business_reviews"))
 
 
 # ---- review cleaning, one stage at a time -------------------------------------------
@@ -83,7 +96,7 @@ def _sources(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, Data
     return (
         read_table(spark, root, "tweet_posts"),
         read_table(spark, root, "forum_comments"),
-        read_table(spark, root, "business_reviews"),
+        spread(read_table(spark, root, "business_reviews")),
     )
 
 

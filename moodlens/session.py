@@ -85,3 +85,14 @@ def bounded(df: DataFrame, max_rows: int, what: str) -> int:
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast hint for a side whose row count is checked; larger sides stay shuffled."""
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores before a costly per-row stage, only when it has fewer
+    partitions than the cluster's parallelism (a small file with one row group).
+
+    Large inputs already scan as many splits and are returned unchanged, so no shuffle
+    is added where the data is big.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
