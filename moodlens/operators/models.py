@@ -10,6 +10,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodlens.session import spread
+
 # Settings of the published runs.
 VECTOR_SIZE = 100
 WINDOW = 15
@@ -46,10 +48,14 @@ def embed(df: DataFrame, model: Word2VecModel, tokens_col: str, out_col: str) ->
 def fit_classifier(train: DataFrame, layers: Sequence[int], features_col: str = "features",
                    label_col: str = "label", max_iter: int = MLP_MAX_ITER, seed: int = SEED,
                    block_size: int = 128, tol: float = 1e-6) -> MultilayerPerceptronClassificationModel:
-    """L-BFGS trained perceptron; ``features_col`` may be an array<double> or a vector."""
-    data = train
+    """L-BFGS trained perceptron; ``features_col`` may be an array<double> or a vector.
+
+    Every iteration is a distributed gradient pass, so the training rows are spread over
+    all cores first when they come from fewer partitions than that.
+    """
+    data = spread(train)
     if dict(train.dtypes)[features_col].startswith("array"):
-        data = train.withColumn(features_col, array_to_vector(features_col))
+        data = data.withColumn(features_col, array_to_vector(features_col))
     mlp = MultilayerPerceptronClassifier(
         layers=list(layers), maxIter=max_iter, seed=seed, blockSize=block_size, tol=tol,
         featuresCol=features_col, labelCol=label_col,
