@@ -52,8 +52,13 @@ def lemmatizer(lexicon: DataFrame, max_rows: int = MAX_LEXICON_ROWS):
             pa.array(offsets - offsets[0], pa.int32()), mapped, mask=tokens.is_null()
         )
 
+    # Declared non-deterministic only to pin its place in the plan: a filter on the
+    # cleaned text must not be pushed below a deduplicating aggregate or a union,
+    # which would clean every raw row (twice) instead of each distinct text once.
+    pinned = lemmatize.asNondeterministic()
+
     def apply(tokens: Column) -> Column:
-        return lemmatize(tokens)
+        return pinned(tokens)
 
     return apply
 
