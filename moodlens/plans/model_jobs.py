@@ -159,8 +159,15 @@ def list_saved_models(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_classifier(spark: SparkSession, root: str, layers: Sequence[int] = MD.LAYER_SETS[0]) -> DataFrame:
-    """Train one classifier on the training features; returns its test predictions."""
-    features = write_feature_table(spark, root)
+    """Train one classifier on the training features; returns its test predictions.
+
+    Reuses the feature table saved by an earlier run for this input, else writes it.
+    """
+    try:
+        features = spark.read.parquet(artifact(spark, root, "features"))
+        features.first()
+    except AnalysisException:
+        features = write_feature_table(spark, root)
     model = MD.fit_classifier(features.where(F.col("split") == "train"), layers)
     return MD.predict(model, features.where(F.col("split") == "test")).select(
         "clean_text", "category", "label", "probability", "prediction"
