@@ -95,3 +95,19 @@ def test_streaming_ingest_has_each_pair_once(spark, sf001, tmp_path):
     batch = C.build_corpus(C.valid_rows(C.union_corpora(tweets, comments, reviews)), corpus_jobs.cleaner_for(spark, sf001))
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, batch.collect()))
     assert first.count() == again.count()
+
+
+def test_top_terms_and_sketch_bounds(spark, sf001):
+    from moodlens.operators import terms as TM
+
+    prepared = video_jobs.prepared_videos(spark, sf001)
+    v = prepared.count()
+    exact = {r.term: r.n_videos for r in TM.term_counts(prepared).collect()}
+    top = TM.top_terms(prepared, 20).collect()
+    ordered = sorted(exact.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
+    assert [(r.term, r.n_videos, r.rank) for r in top] == [(t, n, i + 1) for i, (t, n) in enumerate(ordered)]
+    est = {r.term: r.n_videos_est for r in TM.approx_top_terms(prepared, 20).collect()}
+    assert len(est) <= 20
+    assert all(abs(n - exact[t]) <= 0.001 * v for t, n in est.items())
+    cut = ordered[-1][1]
+    assert all(t in est for t, n in exact.items() if n > cut + 0.002 * v)
