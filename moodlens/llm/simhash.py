@@ -174,7 +174,7 @@ def group_near_duplicates(
 
     printed = materialize(docs.select(id_col, F.col(text_col).cast("binary").alias(text_col)).mapInArrow(fingerprint, schema), "fingerprints")
     prints = materialize(printed.groupBy(F.col("fingerprint").alias("print")).agg(F.min(id_col).alias("first")), "distinct-fingerprints")
-    groups = connected_components(link_fingerprints(prints, max_bits))
+    groups = connected_components(materialize(link_fingerprints(prints, max_bits), "fingerprint-links"))
     member = prints.join(groups, prints["print"] == groups["node"], "left").select("print", "first", F.coalesce("component", "print").alias("component"))
     least = member.groupBy("component").agg(F.min("first").alias("component_id"))
     ids = member.join(least, "component").select("print", "component_id")
