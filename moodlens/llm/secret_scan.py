@@ -24,7 +24,9 @@ _LONG = {"access": r"AKIA[A-Z0-9]{14,}", "hex": r"[0-9a-f]{16,}"}
 # Strings the models judge: at least this long, with a digit and a letter.
 STRING = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*\d)(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
 # Nats per character by which a string must look more random than ordinary.
-MIN_RATIO = 0.7
+MIN_RATIO = 2.5
+# Pairs that the single characters count for when a pair is rare.
+BACKING = 5.0
 # Characters run from blank to tilde; documents from which ordinary strings are learned.
 FIRST, N_CHARACTERS = 32, 95
 SAMPLE_DOCUMENTS = 100
@@ -46,9 +48,12 @@ def train_ratios(samples: DataFrame) -> np.ndarray:
     pairs = samples.select("secret", codes.alias("c")).where(F.size("c") > 1).select(
         "secret", F.explode(F.zip_with(F.slice("c", F.lit(1), F.size("c") - 1), F.slice("c", F.lit(2), F.size("c") - 1), lambda a, b: a * N_CHARACTERS + b)).alias("pair")
     )
-    counts = np.full((2, N_CHARACTERS, N_CHARACTERS), 0.5)
+    counts = np.zeros((2, N_CHARACTERS, N_CHARACTERS))
     for r in pairs.groupBy("secret", "pair").count().collect():
         counts[int(r["secret"]), r["pair"] // N_CHARACTERS, r["pair"] % N_CHARACTERS] += r["count"]
+    # Rare pairs lean on how common their second character is.
+    single = counts.sum(axis=1, keepdims=True) + 0.5
+    counts += BACKING * single / single.sum(axis=2, keepdims=True)
     logs = np.log(counts / counts.sum(axis=2, keepdims=True))
     return (logs[1] - logs[0]).ravel()
 
