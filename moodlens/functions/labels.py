@@ -31,11 +31,3 @@ def category_name(category: Column) -> Column:
     for value, name in CLASS_NAMES.items():
         expr = F.when(category == value, F.lit(name)).otherwise(expr)
     return expr
-
-
-def decode_index(prediction: Column, names_by_index: dict[float, str]) -> Column:
-    """Class name for a numeric prediction through a fitted index; null when unknown."""
-    expr = F.lit(None).cast("string")
-    for index, name in sorted(names_by_index.items()):
-        expr = F.when(prediction == F.lit(float(index)), F.lit(name)).otherwise(expr)
-    return expr

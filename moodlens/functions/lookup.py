@@ -3,8 +3,8 @@
 Spark's map lookup scans keys linearly, and an explode/join/regroup round trip would
 shuffle every token of every document. For tables with a proven size bound (a lemma
 lexicon, a pretrained vector table) each executor instead receives the table once as a
-broadcast variable and resolves whole Arrow batches of tokens with vectorised hash
-lookups (``pyarrow.compute.index_in``), keeping the document rows where they are.
+broadcast variable and resolves whole Arrow batches of tokens with hash lookups, keeping
+the document rows where they are.
 
 The UDF bodies are self-contained closures so executors need only pyarrow and numpy.
 """
@@ -32,22 +32,19 @@ def lemmatizer(lexicon: DataFrame, max_rows: int = MAX_LEXICON_ROWS):
     bounded(lexicon, max_rows, "lemma lexicon")
     pairs = lexicon.select("form", "lemma").toArrow()
     sc = lexicon.sparkSession.sparkContext
-    bc = sc.broadcast(
-        (pairs.column("form").combine_chunks().cast(pa.string()),
-         pairs.column("lemma").combine_chunks().cast(pa.string()))
-    )
+    bc = sc.broadcast(dict(zip(pairs.column("form").to_pylist(), pairs.column("lemma").to_pylist(), strict=True)))
 
     @F.arrow_udf("array<string>")
     def lemmatize(tokens: pa.Array) -> pa.Array:
         import numpy as np
         import pyarrow as pa
-        import pyarrow.compute as pc
 
-        forms, lemmas = bc.value
+        # Each distinct token of the batch is looked up once, in a table kept by the worker.
+        table = bc.value
         offsets = np.asarray(tokens.offsets, dtype=np.int64)
-        values = tokens.flatten()
-        idx = pc.index_in(values, value_set=forms)
-        mapped = pc.if_else(pc.is_null(idx), values, pc.take(lemmas, pc.fill_null(idx, 0)))
+        coded = tokens.flatten().dictionary_encode()
+        lemmas = pa.array([table.get(t, t) for t in coded.dictionary.to_pylist()], pa.string())
+        mapped = lemmas.take(coded.indices)
         return pa.ListArray.from_arrays(
             pa.array(offsets - offsets[0], pa.int32()), mapped, mask=tokens.is_null()
         )

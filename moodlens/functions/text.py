@@ -74,8 +74,9 @@ def drop_tokens(tokens: Column | str, words: Iterable[str]) -> Column:
 
 def join_min_tokens(tokens: Column | str, min_tokens: int = MIN_CLEAN_TOKENS) -> Column:
     """Tokens joined with single spaces, or null when fewer than ``min_tokens`` remain."""
-    t = _col(tokens)
-    return F.when(F.size(t) >= min_tokens, F.array_join(t, " "))
+    # The tokens stand here once, so that whatever makes them runs once.
+    enough = F.get(F.filter(F.array(_col(tokens)), lambda t: F.size(t) >= min_tokens), F.lit(0))
+    return F.array_join(enough, " ")
 
 
 def split_clean(clean: Column | str) -> Column:

@@ -44,10 +44,3 @@ class TextCleaner:
     def clean(self, text: Column | str) -> Column:
         """Cleaned text: null, or at least three space-separated lower-case tokens."""
         return T.join_min_tokens(self.terms(text))
-
-    def lemmatize_array(self, tokens: Column) -> Column:
-        return self._lemmatize(tokens)
-
-
-def clean_column(df: DataFrame, cleaner: TextCleaner, text_col: str, out_col: str) -> DataFrame:
-    return df.withColumn(out_col, cleaner.clean(F.col(text_col)))

@@ -17,6 +17,7 @@ VECTOR_SIZE = 100
 WINDOW = 15
 MIN_COUNT = 1
 W2V_ITERATIONS = 1
+ROWS_PER_PARTITION = 10_000
 SEED = 777
 MLP_MAX_ITER = 1000
 LAYER_SETS = ((100, 200, 3), (100, 200, 200, 3), (100, 200, 200, 200, 3))
@@ -24,8 +25,9 @@ LAYER_SETS = ((100, 200, 3), (100, 200, 200, 3), (100, 200, 200, 200, 3))
 
 def fit_word_vectors(tokens: DataFrame, tokens_col: str = "tokens", size: int = VECTOR_SIZE,
                      window: int = WINDOW, min_count: int = MIN_COUNT, max_iter: int = W2V_ITERATIONS,
-                     seed: int = SEED, num_partitions: int = 1) -> Word2VecModel:
-    """Skip-gram embeddings. More partitions train faster but less accurately."""
+                     seed: int = SEED, rows_per_partition: int = ROWS_PER_PARTITION) -> Word2VecModel:
+    """Skip-gram embeddings, trained in a task for every ``rows_per_partition`` texts."""
+    num_partitions = -(-tokens.count() // rows_per_partition) or 1
     w2v = Word2Vec(
         vectorSize=size, windowSize=window, minCount=min_count, maxIter=max_iter, seed=seed,
         numPartitions=num_partitions, inputCol=tokens_col, outputCol="_w2v",
@@ -88,10 +90,6 @@ def load_word_vectors(path: str) -> Word2VecModel:
     return Word2VecModel.load(path)
 
 
-def features_as_array(df: DataFrame, col: str) -> DataFrame:
-    return df.withColumn(col, vector_to_array(col))
-
-
 def accuracy_of(pred: DataFrame) -> float:
     """Share of correct rows, as one aggregate."""
     return pred.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]

@@ -10,11 +10,11 @@ from moodlens.functions import text as T
 from moodlens.operators import corpus as C
 from moodlens.operators import profiling
 from moodlens.operators.cleaning import TextCleaner
-from moodlens.session import output_path, spread
+from moodlens.session import run_path, spread
 from moodlens.sources.tables import read_table
 
 
-_CLEANERS: dict[tuple[int, str], TextCleaner] = {}
+_CLEANERS: dict[tuple[str, str], TextCleaner] = {}
 
 
 def cleaner_for(spark: SparkSession, root: str) -> TextCleaner:
@@ -23,7 +23,7 @@ def cleaner_for(spark: SparkSession, root: str) -> TextCleaner:
     Built once per session and folder: building checks both tables' sizes and
     broadcasts the lexicon, which later jobs of the same session reuse.
     """
-    key = (id(spark.sparkContext._jsc), root)
+    key = (spark.sparkContext.applicationId, root)
     if key not in _CLEANERS:
         _CLEANERS[key] = TextCleaner(
             read_table(spark, root, "stop_words"), read_table(spark, root, "lemma_lexicon")
@@ -103,7 +103,7 @@ def _sources(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, Data
 def union_corpora(spark: SparkSession, root: str) -> DataFrame:
     """Union of the three labelled sources; unusable rows are written to a quarantine table."""
     union = C.union_corpora(*_sources(spark, root))
-    C.write_quarantine(union, output_path(spark, "corpus_quarantine"))
+    C.write_quarantine(union, run_path(spark, root, "corpus_quarantine"))
     return union
 
 
@@ -123,11 +123,11 @@ def corpus(spark: SparkSession, root: str) -> DataFrame:
 def build_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Build the cleaned corpus and write it, plus the (clean, category) training table."""
     built = corpus(spark, root)
-    path = output_path(spark, "corpus")
+    path = run_path(spark, root, "corpus")
     built.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
     stored.select("clean", "category").write.mode("overwrite").parquet(
-        output_path(spark, "training_text")
+        run_path(spark, root, "training_text")
     )
     return stored
 

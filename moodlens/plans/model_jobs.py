@@ -2,12 +2,13 @@
 
 Artifacts (word vectors, label index, feature table, classifiers, manifest, metrics) are
 written under the output folder, in a namespace derived from the input folder, so that
-later jobs (evaluation, scoring) load what training saved instead of refitting.
+later jobs (evaluation, scoring) load what training saved instead of refitting. Each training run has a
+new folder and publishes a manifest of it last; readers take all parts from one manifest.
 """
 
 from __future__ import annotations
 
-import re
+import threading
 from collections.abc import Sequence
 
 from pyspark.ml.functions import vector_to_array
@@ -23,17 +24,14 @@ from moodlens.operators import engagement as EG
 from moodlens.operators import metrics as M
 from moodlens.operators import models as MD
 from moodlens.plans import corpus_jobs, video_jobs
-from moodlens.session import output_path
-from moodlens.sources.files import write_csv, write_json, write_table
+from moodlens.session import input_path, run_path
+from moodlens.sources.files import read_csv, write_csv, write_json, write_table
 from moodlens.sources.tables import read_table
 
 
-def _ns(root: str) -> str:
-    return re.sub(r"[^A-Za-z0-9_.-]", "_", root.rstrip("/").split("/")[-1]) or "default"
-
-
-def artifact(spark: SparkSession, root: str, *parts: str) -> str:
-    return output_path(spark, "models", _ns(root), *parts)
+MANIFEST = ("model_name string, layers array<int>, accuracy double, path string, n_train bigint, n_test bigint, "
+            "run string, published string")
+_training = threading.Lock()
 
 
 # ---- document vectors from the pretrained table -----------------------------------
@@ -56,63 +54,55 @@ def export_document_vectors(spark: SparkSession, root: str) -> DataFrame:
     out = document_vectors(spark, root).select(
         "clean_text", "category", F.to_json(F.col("vector")).alias("vector_json")
     )
-    path = output_path(spark, "document_vectors_csv")
+    path = run_path(spark, root, "document_vectors_csv")
     write_csv(out, path)
-    return out
+    return read_csv(spark, path, out.schema)
 
 
 # ---- training ----------------------------------------------------------------------
 
-def _split_corpus(spark: SparkSession, root: str) -> DataFrame:
+def _split_corpus(spark: SparkSession, root: str, run: str) -> DataFrame:
     """The corpus with its split, written once so every later step reads the same rows."""
-    path = artifact(spark, root, "split_corpus")
-    C.assign_split(corpus_jobs.corpus(spark, root)).write.mode("overwrite").parquet(path)
+    path = f"{run}/split_corpus"
+    write_table(C.assign_split(corpus_jobs.corpus(spark, root)), path)
     return spark.read.parquet(path)
 
 
-def _fit_vectors(spark: SparkSession, root: str, split: DataFrame):
+def _fit_vectors(run: str, split: DataFrame):
     train_tokens = split.where(F.col("split") == "train").select(T.split_clean("clean").alias("tokens"))
     model = MD.fit_word_vectors(train_tokens)
-    model.write().overwrite().save(artifact(spark, root, "word_vectors"))
+    model.write().save(f"{run}/word_vectors")
     return model
 
 
-def _write_index(spark: SparkSession, root: str, split: DataFrame) -> DataFrame:
-    index = C.label_index(split.where(F.col("split") == "train"))
-    path = artifact(spark, root, "label_index")
-    write_table(index, path)
-    return spark.read.parquet(path)
-
-
-def _write_features(spark: SparkSession, root: str, split: DataFrame, w2v, index: DataFrame) -> DataFrame:
-    tokens = split.withColumn("_tokens", T.split_clean("clean"))
-    embedded = MD.embed(tokens, w2v, "_tokens", "_vec")
+def _write_features(spark: SparkSession, root: str, run: str) -> DataFrame:
+    """Split, word vectors, label index and feature table of one run."""
+    split = _split_corpus(spark, root, run)
+    w2v = _fit_vectors(run, split)
+    write_table(C.label_index(split.where(F.col("split") == "train")), f"{run}/label_index")
+    index = spark.read.parquet(f"{run}/label_index")
+    embedded = MD.embed(split.withColumn("_tokens", T.split_clean("clean")), w2v, "_tokens", "_vec")
     labelled = embedded.join(F.broadcast(index.select("category", "label")), "category")
-    features = labelled.select(
-        "clean_text", "category", vector_to_array("_vec").alias("features"), "label", "split"
-    )
-    path = artifact(spark, root, "features")
-    write_table(features, path)
-    return spark.read.parquet(path)
+    features = labelled.select("clean_text", "category", vector_to_array("_vec").alias("features"), "label", "split")
+    write_table(features, f"{run}/features")
+    return spark.read.parquet(f"{run}/features")
 
 
 def write_feature_table(spark: SparkSession, root: str) -> DataFrame:
-    split = _split_corpus(spark, root)
-    w2v = _fit_vectors(spark, root, split)
-    index = _write_index(spark, root, split)
-    return _write_features(spark, root, split, w2v, index)
+    return _write_features(spark, root, run_path(spark, root, "models"))
 
 
 def fit_word_vectors(spark: SparkSession, root: str) -> DataFrame:
-    split = _split_corpus(spark, root)
-    return MD.vector_table(_fit_vectors(spark, root, split))
+    run = run_path(spark, root, "models")
+    return MD.vector_table(_fit_vectors(run, _split_corpus(spark, root, run)))
 
 
 def train_sentiment_models(spark: SparkSession, root: str,
                            layer_sets: Sequence[Sequence[int]] = MD.LAYER_SETS,
                            max_iter: int = MD.MLP_MAX_ITER) -> DataFrame:
     """Embed, split, index, train one classifier per layer set, save all artifacts."""
-    features = write_feature_table(spark, root)
+    run = run_path(spark, root, "models")
+    features = _write_features(spark, root, run)
     train = features.where(F.col("split") == "train")
     test = features.where(F.col("split") == "test")
     counts = features.groupBy().agg(
@@ -124,34 +114,45 @@ def train_sentiment_models(spark: SparkSession, root: str,
         model = MD.fit_classifier(train, layers, max_iter=max_iter)
         acc = MD.accuracy_of(MD.predict(model, test))
         name = MD.model_name(layers, acc)
-        path = artifact(spark, root, "classifiers", name)
-        model.write().overwrite().save(path)
+        path = f"{run}/classifiers/{name}"
+        model.write().save(path)
         records.append((name, [int(x) for x in layers], float(acc), path, int(counts.n_train), int(counts.n_test)))
-    manifest = spark.createDataFrame(
-        records, "model_name string, layers array<int>, accuracy double, path string, n_train bigint, n_test bigint"
-    )
-    write_table(manifest, artifact(spark, root, "manifest"))
-    write_json(manifest.select("model_name", "layers", "accuracy"), artifact(spark, root, "accuracy"))
     export = features.select("clean_text", "category", F.to_json("features").alias("features_json"), "label", "split")
-    write_csv(export, artifact(spark, root, "features_csv"))
-    return spark.read.parquet(artifact(spark, root, "manifest")).select(
-        "model_name", "layers", "accuracy", "n_train", "n_test"
-    )
+    write_csv(export, f"{run}/features_csv")
+    published = run_path(spark, root, "manifests")
+    manifest = spark.createDataFrame([(*r, run, published) for r in records], MANIFEST).coalesce(1)
+    write_json(manifest.select("model_name", "layers", "accuracy"), f"{run}/accuracy")
+    write_table(manifest, published)
+    return manifest.select("model_name", "layers", "accuracy", "n_train", "n_test")
 
 
-def _manifest(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(artifact(spark, root, "manifest"))
+def saved_models(spark: SparkSession, root: str) -> DataFrame | None:
+    """The manifest published last for this input; None before the first one."""
+    try:
+        every = spark.read.schema(MANIFEST).parquet(input_path(spark, root, "manifests", "*"))
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    last = every.agg(F.max("published")).first()[0]
+    return None if last is None else every.where(F.col("published") == last)
 
 
 def ensure_trained(spark: SparkSession, root: str) -> DataFrame:
-    """The saved manifest, training first when nothing has been saved for this input."""
-    try:
-        m = _manifest(spark, root)
-        m.first()
-        return m
-    except AnalysisException:
-        train_sentiment_models(spark, root)
-        return _manifest(spark, root)
+    """The saved manifest, training first when nothing has been saved for this input.
+
+    Jobs of one process that start together wait for a single training."""
+    with _training:
+        manifest = saved_models(spark, root)
+        if manifest is None:
+            train_sentiment_models(spark, root)
+            manifest = saved_models(spark, root)
+    return manifest
+
+
+def _part(manifest: DataFrame, name: str) -> str:
+    """Path of a table or model of the manifest's training run."""
+    return f"{manifest.first().run}/{name}"
 
 
 def list_saved_models(spark: SparkSession, root: str) -> DataFrame:
@@ -163,19 +164,15 @@ def fit_classifier(spark: SparkSession, root: str, layers: Sequence[int] = MD.LA
 
     Reuses the feature table saved by an earlier run for this input, else writes it.
     """
-    try:
-        features = spark.read.parquet(artifact(spark, root, "features"))
-        features.first()
-    except AnalysisException:
-        features = write_feature_table(spark, root)
+    manifest = saved_models(spark, root)
+    features = write_feature_table(spark, root) if manifest is None else spark.read.parquet(_part(manifest, "features"))
     model = MD.fit_classifier(features.where(F.col("split") == "train"), layers)
     return MD.predict(model, features.where(F.col("split") == "test")).select(
         "clean_text", "category", "label", "probability", "prediction"
     )
 
 
-def _names(spark: SparkSession, root: str) -> dict[int, str]:
-    index = spark.read.parquet(artifact(spark, root, "label_index"))
+def _names(index: DataFrame) -> dict[int, str]:
     return {int(r.label): r.name for r in index.select("label", "name").collect()}
 
 
@@ -189,7 +186,7 @@ def _best_model(manifest: DataFrame, model_name: str | None):
 def predict_sentiment(spark: SparkSession, root: str, model_name: str | None = None) -> DataFrame:
     manifest = ensure_trained(spark, root)
     best = _best_model(manifest, model_name)
-    test = spark.read.parquet(artifact(spark, root, "features")).where(F.col("split") == "test")
+    test = spark.read.parquet(_part(manifest, "features")).where(F.col("split") == "test")
     return MD.predict(MD.load_classifier(best.path), test).select(
         "clean_text", "category", "label", "probability", "prediction"
     )
@@ -198,8 +195,8 @@ def predict_sentiment(spark: SparkSession, root: str, model_name: str | None = N
 def evaluate_models(spark: SparkSession, root: str) -> DataFrame:
     """Metrics per saved classifier on the stored test split, written as JSON records."""
     manifest = ensure_trained(spark, root)
-    test = spark.read.parquet(artifact(spark, root, "features")).where(F.col("split") == "test")
-    names = _names(spark, root)
+    test = spark.read.parquet(_part(manifest, "features")).where(F.col("split") == "test")
+    names = _names(spark.read.parquet(_part(manifest, "label_index")))
     cells = None
     for r in manifest.select("model_name", "path").collect():
         pred = MD.predict(MD.load_classifier(r.path), test).withColumn("model_name", F.lit(r.model_name))
@@ -211,7 +208,7 @@ def evaluate_models(spark: SparkSession, root: str) -> DataFrame:
         f"{m}_{c}" for c in M.CLASS_ORDER for m in ("precision", "recall", "f1")
     ]
     out = report.select(*cols)
-    path = artifact(spark, root, "evaluation")
+    path = run_path(spark, root, "evaluation")
     write_json(out, path)
     return spark.read.schema(out.schema).json(path)
 
@@ -220,8 +217,8 @@ def score_prepared(spark: SparkSession, root: str, prepared: DataFrame, model_na
     """Sentiment of prepared videos from the saved word vectors and a saved classifier."""
     manifest = ensure_trained(spark, root)
     best = _best_model(manifest, model_name)
-    w2v = MD.load_word_vectors(artifact(spark, root, "word_vectors"))
-    index = spark.read.parquet(artifact(spark, root, "label_index"))
+    w2v = MD.load_word_vectors(_part(manifest, "word_vectors"))
+    index = spark.read.parquet(_part(manifest, "label_index"))
     embedded = MD.embed(prepared.withColumn("_tokens", T.split_clean("clean")), w2v, "_tokens", "features")
     pred = MD.predict(MD.load_classifier(best.path), embedded)
     return EG.decode_with_index(pred, index)
@@ -232,7 +229,7 @@ def score_videos(spark: SparkSession, root: str, model_name: str | None = None)
     scored = score_prepared(spark, root, prepared, model_name).select(
         "video_id", "prediction", "sentiment", "probability"
     )
-    path = output_path(spark, "scored_videos")
+    path = run_path(spark, root, "scored_videos")
     write_table(scored, path)
     return spark.read.parquet(path)
 

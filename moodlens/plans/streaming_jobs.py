@@ -14,13 +14,13 @@ from moodlens.operators import terms as TM
 from moodlens.operators import videos as V
 from moodlens.plans import model_jobs
 from moodlens.plans.corpus_jobs import cleaner_for
-from moodlens.session import materialize, output_path
+from moodlens.session import input_path, materialize
 from moodlens.sources.tables import read_table, stream_table
 from moodlens.streaming import jobs as J
 
 
 def _paths(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
-    base = output_path(spark, "streams", model_jobs._ns(root), name)
+    base = input_path(spark, root, "streams", name)
     return f"{base}/table", f"{base}/_checkpoint"
 
 

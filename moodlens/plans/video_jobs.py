@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from moodlens.functions.lookup import vector_summer
 from moodlens.operators import summaries as S
 from moodlens.operators import terms as TM
 from moodlens.operators import videos as V
 from moodlens.plans.corpus_jobs import cleaner_for
-from moodlens.session import output_path
+from moodlens.session import input_path, materialize, run_path
 from moodlens.sources.tables import read_table
 
 
@@ -25,7 +29,7 @@ def _captions(spark: SparkSession, root: str) -> DataFrame:
 def latest_video_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Current row per video; the snapshot state is written so later batches merge into it."""
     state = V.snapshot_state(_snapshots(spark, root))
-    path = output_path(spark, "current_videos_state")
+    path = run_path(spark, root, "current_videos_state")
     state.write.mode("overwrite").parquet(path)
     return V.snapshot_rows(spark.read.parquet(path))
 
@@ -33,7 +37,7 @@ def latest_video_snapshots(spark: SparkSession, root: str) -> DataFrame:
 def caption_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Current description per video; the state is written so later attempts merge into it."""
     state = V.caption_state(_captions(spark, root))
-    path = output_path(spark, "described_videos_state")
+    path = run_path(spark, root, "described_videos_state")
     state.write.mode("overwrite").parquet(path)
     return V.caption_rows(spark.read.parquet(path))
 
@@ -66,7 +70,7 @@ def prepared_videos(spark: SparkSession, root: str) -> DataFrame:
 
 def prepare_video_text(spark: SparkSession, root: str) -> DataFrame:
     """Prepare the video texts and write the prepared table keyed by video_id."""
-    path = output_path(spark, "prepared_videos")
+    path = run_path(spark, root, "prepared_videos")
     prepared_videos(spark, root).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -125,44 +129,47 @@ def summary_similarity_by_annotator(spark: SparkSession, root: str) -> DataFrame
 
 # ---- describing videos with a caller-supplied model --------------------------------
 
+ATTEMPTS = "video_id bigint, object string, summary string, error string, run string"
+
+
+def _attempts(spark: SparkSession, table: str) -> DataFrame:
+    try:
+        return spark.read.schema(ATTEMPTS).parquet(f"{table}/*")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], ATTEMPTS)
+
+
 def describe_videos(spark: SparkSession, root: str, describer, media_root: str = "",
-                    table: str | None = None, partitions: int | None = None) -> DataFrame:
+                    table: str | None = None, partitions: int | None = None, parts: int = 8) -> DataFrame:
     """Run ``describer`` on every video lacking a successful description and keep the results.
 
-    Metadata comes from each video's newest snapshot (declared schema). Each run appends
-    its attempts to the described table, so a rerun after a stop only describes videos
-    that still lack a success, and later jobs read the table instead of rerunning the model.
-    Returns one row per video: its successful description if any, else its latest failure.
+    Attempts are saved in ``parts`` steps under ``table``, each in a folder of its own, so a
+    rerun after a stop only describes videos that still lack a success.
+    Returns one row per video of ``root``: the metadata of its newest snapshot with its
+    latest successful description if any, else its latest failure.
     """
-    import time
-
     from moodlens.operators.describe import describe_media
 
-    table = table or output_path(spark, "described_videos")
+    table = table or input_path(spark, root, "described_videos")
     latest = V.latest_snapshots(_snapshots(spark, root)).select(
         "video_id", "webVideoUrl", "file_name",
         V.media_path(F.col("file_name"), media_root).alias("media_path"),
         "playCount", "commentCount", "diggCount", "shareCount",
     )
-    try:
-        done = spark.read.parquet(table).where(F.col("error").isNull()).select("video_id").distinct()
-        pending = latest.join(done, "video_id", "left_anti")
-    except Exception:
-        pending = latest
+    done = _attempts(spark, table).where(F.col("error").isNull()).select("video_id").distinct()
+    pending = materialize(latest.join(done, "video_id", "left_anti"), "pending-videos")
     n = partitions or spark.sparkContext.defaultParallelism
-    described = describe_media(pending.repartition(n, "video_id"), describer)
-    described.withColumn("run_id", F.lit(time.time_ns())).write.mode("append").parquet(table)
-    return current_descriptions(spark.read.parquet(table))
-
-
-def current_descriptions(attempts: DataFrame) -> DataFrame:
-    """Per video: the latest successful description, else the latest failure."""
-    cols = ["webVideoUrl", "file_name", "media_path", "playCount", "commentCount", "diggCount",
-            "shareCount", "object", "summary", "error"]
-    best = attempts.groupBy("video_id").agg(
-        F.max(F.struct(F.col("error").isNull().alias("ok"), F.col("run_id"), *[F.col(c) for c in cols])).alias("b")
+    for part in range(parts):
+        run = f"run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        some = pending.where(F.pmod(F.xxhash64("video_id"), F.lit(parts)) == part)
+        described = describe_media(some.repartition(n, "video_id"), describer).withColumn("run", F.lit(run))
+        described.select("video_id", "object", "summary", "error", "run").write.parquet(f"{table}/{run}")
+    best = _attempts(spark, table).groupBy("video_id").agg(
+        F.max(F.struct(F.col("error").isNull().alias("ok"), "run", "object", "summary", "error")).alias("best")
     )
-    return best.select("video_id", *[F.col(f"b.{c}").alias(c) for c in cols])
+    return latest.join(best, "video_id").select(latest["*"], "best.object", "best.summary", "best.error")
 
 
 def prepare_described_videos(spark: SparkSession, root: str, described: DataFrame) -> DataFrame:

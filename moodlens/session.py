@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 OUTPUT_DIR_KEY = "moodlens.output.dir"
 
@@ -53,6 +55,24 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
 
 
+def input_name(root: str) -> str:
+    """Folder name that stands for an input folder: its last part and a digest of it all."""
+    full = root.rstrip("/")
+    last = re.sub(r"[^A-Za-z0-9_.-]", "_", full.split("/")[-1]) or "input"
+    return f"{last}-{hashlib.md5(full.encode()).hexdigest()[:10]}"
+
+
+def input_path(spark: SparkSession, root: str, *parts: str) -> str:
+    """Where jobs keep what they make of the tables in ``root``."""
+    return output_path(spark, input_name(root), *parts)
+
+
+def run_path(spark: SparkSession, root: str, name: str) -> str:
+    """A new folder for one run's table ``name``. Later runs get later names, so runs never
+    overwrite each other and the last one in order is the newest."""
+    return input_path(spark, root, name, f"run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, never used folder under the checkpoint root, for one run's intermediate table."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
@@ -82,11 +102,6 @@ def bounded(df: DataFrame, max_rows: int, what: str) -> int:
     return n
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast hint for a side whose row count is checked; larger sides stay shuffled."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan over all cores before a costly per-row stage, only when it has fewer
     partitions than the cluster's parallelism (a small file with one row group).

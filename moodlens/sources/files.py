@@ -12,7 +12,8 @@ from pyspark.sql import types as T
 # Field values read as missing from text files.
 NULL_MARKERS = ("NA", "null", "None", "nan")
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true"}
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -45,8 +46,3 @@ def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
-
-
-def vectors_as_json(df: DataFrame, vector_col: str, out_col: str) -> DataFrame:
-    """Serialise an array<double> vector column as a JSON array string."""
-    return df.withColumn(out_col, F.to_json(F.col(vector_col))).drop(vector_col)

@@ -107,9 +107,13 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger:
                  file_glob: str | None = None) -> DataFrame:
     """Stream the files of table ``name`` found in ``folder``, oldest first, with its schema.
 
-    By default the files named ``<name>.parquet`` are picked; pass ``file_glob`` (for
+    By default ``<name>.parquet`` is read, be it a file or a folder of part files; pass ``file_glob`` (for
     example ``*.parquet``) when ``folder`` holds only that table's part files.
     """
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if file_glob is None and files.exists(path) and files.getFileStatus(path).isDirectory():
+        folder, file_glob = table_path(folder, name), "*.parquet"
     return (
         spark.readStream.schema(SCHEMAS[name])
         .option("maxFilesPerTrigger", files_per_trigger)

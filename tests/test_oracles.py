@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same, duck_rows
+from sql_comparison import assert_same, duck_rows
 from moodlens.plans import corpus_jobs, video_jobs
 
 CASES = [
