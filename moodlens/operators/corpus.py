@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -78,17 +77,36 @@ def build_corpus(valid: DataFrame, cleaner: TextCleaner) -> DataFrame:
     return corpus_with_sources(valid, cleaner).select("clean_text", "category", "clean")
 
 
+def by_source(corpus_flags: DataFrame) -> DataFrame:
+    """A row for each corpus row and source that has it."""
+    sources = F.filter(F.array(*[F.when(F.col(f"in_{s}"), s) for s in SOURCES]), lambda s: s.isNotNull())
+    return corpus_flags.withColumn("source", F.explode(sources))
+
+
+LENGTH_QUANTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75, "q95": 0.95, "q99": 0.99}
+
+
+def length_profile(corpus_flags: DataFrame, window: int) -> DataFrame:
+    """Token counts of cleaned rows per source and class; ``window`` is the embedding window.
+
+    Rows are first counted per length, of which there are few, so no group is gathered.
+    """
+    length = F.size(T.split_clean("clean"))
+    counts = by_source(corpus_flags).groupBy("source", "category", length.alias("length")).agg(F.count(F.lit(1)).alias("n"))
+    profile = counts.groupBy("source", "category").agg(
+        F.sum("n").alias("n_rows"), (F.sum(F.col("length") * F.col("n")) / F.sum("n")).alias("mean"),
+        F.min("length").alias("min"), F.percentile("length", list(LENGTH_QUANTILES.values()), F.col("n")).alias("q"),
+        F.max("length").alias("max"), F.sum(F.when(F.col("length") > window, F.col("n")).otherwise(0)).alias("n_over_window"),
+        F.max_by("n", "length").alias("n_at_max"),
+    )
+    quantiles = [F.col("q")[i].alias(name) for i, name in enumerate(LENGTH_QUANTILES)]
+    return profile.select("source", "category", "n_rows", "mean", "min", *quantiles, "max", "n_over_window", "n_at_max")
+
+
 def class_balance(valid: DataFrame, corpus_flags: DataFrame) -> DataFrame:
     """Rows per (source, category) before (n_valid) and after (n_corpus) dedup and cleaning."""
     n_valid = valid.groupBy("source", "category").agg(F.count(F.lit(1)).alias("n_valid"))
-    stacked = reduce(
-        DataFrame.unionByName,
-        [
-            corpus_flags.where(F.col(f"in_{s}")).select(F.lit(s).alias("source"), "category")
-            for s in SOURCES
-        ],
-    )
-    n_corpus = stacked.groupBy("source", "category").agg(F.count(F.lit(1)).alias("n_corpus"))
+    n_corpus = by_source(corpus_flags).groupBy("source", "category").agg(F.count(F.lit(1)).alias("n_corpus"))
     return n_valid.join(n_corpus, ["source", "category"], "left").select(
         "source", "category", "n_valid", F.coalesce("n_corpus", F.lit(0)).alias("n_corpus")
     )

@@ -85,3 +85,27 @@ def by_author(scored: DataFrame, authors: DataFrame, class_col: str = "sentiment
         F.sum("playCount").cast("long").alias("total_plays"),
         F.sum("diggCount").cast("long").alias("total_likes"),
     )
+
+
+def growth(snapshots: DataFrame) -> DataFrame:
+    """What each video gained since its nearest earlier snapshot; copies count once.
+
+    A gain is negative when a count fell and null when either count is missing. Videos
+    with a single snapshot give no row.
+    """
+    gains = {"plays_gained": "playCount", "likes_gained": "diggCount", "comments_gained": "commentCount", "shares_gained": "shareCount"}
+    earlier = Window.partitionBy("video_id").orderBy("scraped_at")
+    single = snapshots.dropDuplicates(["video_id", "scraped_at"])
+    compared = single.select(
+        "video_id", "scraped_at", F.lag("scraped_at").over(earlier).alias("previous_scraped_at"),
+        *[(F.col(c) - F.lag(c).over(earlier)).alias(name) for name, c in gains.items()],
+    ).where(F.col("previous_scraped_at").isNotNull())
+    days = (F.unix_micros("scraped_at") - F.unix_micros("previous_scraped_at")) / F.lit(86_400_000_000)
+    return compared.select("video_id", "scraped_at", "previous_scraped_at", days.alias("days"), *gains, (F.col("plays_gained") / days).alias("plays_per_day"))
+
+
+def drift(scored: DataFrame, sentiments: tuple[str, ...] = ("positive", "negative", "normal")) -> DataFrame:
+    """Share of videos per sentiment and month; ``scored`` has ``month`` and ``sentiment``."""
+    counts = scored.groupBy("month").agg(F.count(F.lit(1)).alias("n_month"), *[F.count_if(F.col("sentiment") == s).alias(s) for s in sentiments])
+    each = F.array(*[F.struct(F.lit(s).alias("sentiment"), F.col(s).alias("n_videos")) for s in sentiments])
+    return counts.select("month", "n_month", F.inline(each)).select("month", "sentiment", "n_videos", "n_month", (F.col("n_videos") / F.col("n_month")).alias("share"))

@@ -10,6 +10,7 @@ from moodlens.functions import text as T
 from moodlens.operators import corpus as C
 from moodlens.operators import profiling
 from moodlens.operators.cleaning import TextCleaner
+from moodlens.operators.models import WINDOW
 from moodlens.session import run_path, spread
 from moodlens.sources.tables import read_table
 
@@ -155,6 +156,12 @@ def corpus_class_balance(spark: SparkSession, root: str) -> DataFrame:
     return C.class_balance(valid, flags)
 
 
+def corpus_length_profile(spark: SparkSession, root: str, window: int = WINDOW) -> DataFrame:
+    """How long cleaned corpus rows are, to size embedding windows and catch cut texts."""
+    flags = C.corpus_with_sources(valid_union(spark, root), cleaner_for(spark, root))
+    return C.length_profile(flags, window)
+
+
 def conflicting_labels(spark: SparkSession, root: str) -> DataFrame:
     return C.conflicting_labels(corpus(spark, root))
 

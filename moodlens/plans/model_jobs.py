@@ -23,6 +23,7 @@ from moodlens.operators import corpus as C
 from moodlens.operators import engagement as EG
 from moodlens.operators import metrics as M
 from moodlens.operators import models as MD
+from moodlens.operators import videos as V
 from moodlens.plans import corpus_jobs, video_jobs
 from moodlens.session import input_path, run_path
 from moodlens.sources.files import read_csv, write_csv, write_json, write_table
@@ -234,6 +235,17 @@ def score_videos(spark: SparkSession, root: str, model_name: str | None = None)
     return spark.read.parquet(path)
 
 
+def scored_video_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Share of videos per predicted sentiment and month of upload, by the first network."""
+    layers = F.array(*[F.lit(n) for n in MD.LAYER_SETS[0]])
+    model = ensure_trained(spark, root).where(F.col("layers") == layers).first()
+    scored = score_videos(spark, root, model.model_name if model else None)
+    # Days since 1970 are counted in UTC, whatever the session's time zone is.
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("createTime") / 86_400).cast("int"))
+    uploads = V.latest_snapshots(read_table(spark, root, "short_videos")).select("video_id", F.trunc(day, "month").alias("month"))
+    return EG.drift(scored.join(uploads, "video_id"))
+
+
 def corpus_to_evaluation(spark: SparkSession, root: str) -> DataFrame:
     """Raw labelled sources to metrics records in one run."""
     corpus_jobs.build_corpus(spark, root)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from moodlens.functions.lookup import vector_summer
+from moodlens.operators import engagement as EG
 from moodlens.operators import summaries as S
 from moodlens.operators import terms as TM
 from moodlens.operators import videos as V
@@ -55,6 +56,11 @@ def media_paths(spark: SparkSession, root: str, media_root: str = "") -> DataFra
     return s.select("video_id", "file_name", V.media_path(F.col("file_name"), media_root).alias("media_path"))
 
 
+def engagement_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Plays, likes, comments and shares gained from one snapshot of a video to the next."""
+    return EG.growth(_snapshots(spark, root))
+
+
 def caption_failure_report(spark: SparkSession, root: str) -> DataFrame:
     return V.failure_report(_captions(spark, root))
 
