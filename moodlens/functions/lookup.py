@@ -1,26 +1,23 @@
-"""Token lookups against small, fixed tables, run as Arrow-batched hash lookups.
+"""Lemma lookups against a small, fixed lexicon, run as Arrow-batched hash lookups.
 
 Spark's map lookup scans keys linearly, and an explode/join/regroup round trip would
-shuffle every token of every document. For tables with a proven size bound (a lemma
-lexicon, a pretrained vector table) each executor instead receives the table once as a
-broadcast variable and resolves whole Arrow batches of tokens with hash lookups, keeping
-the document rows where they are.
+shuffle every token of every document. As the lexicon has a proven size bound, each
+executor instead receives it once as a broadcast variable and resolves whole Arrow batches
+of tokens with hash lookups, keeping the document rows where they are.
 
-The UDF bodies are self-contained closures so executors need only pyarrow and numpy.
+The UDF body is a self-contained closure, so executors need only pyarrow and numpy.
 """
 
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodlens.session import bounded
 
-# Upper bounds on the lookup tables shipped to every executor.
+# Upper bound on the lexicon shipped to every executor.
 MAX_LEXICON_ROWS = 2_000_000
-MAX_VECTOR_ROWS = 500_000
 
 
 def lemmatizer(lexicon: DataFrame, max_rows: int = MAX_LEXICON_ROWS):
@@ -58,51 +55,3 @@ def lemmatizer(lexicon: DataFrame, max_rows: int = MAX_LEXICON_ROWS):
         return pinned(tokens)
 
     return apply
-
-
-def vector_summer(vectors: DataFrame, max_rows: int = MAX_VECTOR_ROWS, word_col: str = "word",
-                  vector_col: str = "vector"):
-    """Return ``(fn, dim)``; ``fn(tokens)`` gives ``struct<sum array<double>, n_known int>``.
-
-    ``sum`` adds the vectors of the tokens found in the table (repeats count each time),
-    ``n_known`` counts them; unknown tokens add nothing. Null arrays give null.
-    """
-    bounded(vectors, max_rows, "word vector table")
-    table = vectors.select(word_col, vector_col).toArrow()
-    words = table.column(word_col).combine_chunks().cast(pa.string())
-    vecs = table.column(vector_col).to_pylist()
-    dim = len(vecs[0]) if vecs else 0
-    matrix = np.asarray(vecs, dtype=np.float64).reshape(len(vecs), dim)
-    bc = vectors.sparkSession.sparkContext.broadcast((words, matrix))
-
-    @F.arrow_udf("struct<sum:array<double>,n_known:int>")
-    def sum_vectors(tokens: pa.Array) -> pa.Array:
-        import numpy as np
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        word_arr, mat = bc.value
-        n = len(tokens)
-        offsets = np.asarray(tokens.offsets, dtype=np.int64)
-        offsets = offsets - offsets[0]
-        values = tokens.flatten()
-        idx = pc.index_in(values, value_set=word_arr)
-        known = np.asarray(pc.is_valid(idx).to_numpy(zero_copy_only=False), dtype=bool)
-        pos = np.asarray(pc.fill_null(idx, 0).to_numpy(zero_copy_only=False), dtype=np.int64)
-        rows = mat[pos] if len(mat) else np.zeros((len(pos), dim))
-        rows[~known] = 0.0
-        lengths = np.diff(offsets)
-        sums = np.zeros((n, dim), dtype=np.float64)
-        nonempty = lengths > 0
-        if rows.shape[0] and nonempty.any():
-            sums[nonempty] = np.add.reduceat(rows, offsets[:-1][nonempty], axis=0)
-        known_cum = np.concatenate([[0], np.cumsum(known, dtype=np.int64)])
-        n_known = (known_cum[offsets[1:]] - known_cum[offsets[:-1]]).astype(np.int32)
-        sum_offsets = pa.array(np.arange(n + 1, dtype=np.int32) * dim, pa.int32())
-        sum_arr = pa.ListArray.from_arrays(sum_offsets, pa.array(sums.reshape(-1), pa.float64()))
-        return pa.StructArray.from_arrays(
-            [sum_arr, pa.array(n_known, pa.int32())], names=["sum", "n_known"],
-            mask=tokens.is_null(),
-        )
-
-    return sum_vectors, dim

@@ -1,48 +1,19 @@
-"""Descriptive statistics as aggregate expressions.
-
-Quartiles interpolate linearly at position (n - 1) * p between order statistics (so 1, 2,
-3, 10 give 1.75, 2.5, 4.75). The exact form aggregates value counts with map-side
-combining, so a hot group is merged from partial results instead of being sorted in one
-task; ``approx_quartiles`` bounds memory per group for very large inputs.
-"""
+"""Sketched quartiles and the names of descriptive statistics."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-QUARTILES = (0.25, 0.5, 0.75)
-
-
-def describe_columns(value: Column, n_name: str = "n") -> list[Column]:
-    """n, mean, sample std (null for one value), min, q25, q50, q75 and max of ``value``.
-
-    Null values are left out. Returns aggregate Columns for one ``agg`` call; use
-    ``finish_quartiles`` on the result to lift the quartile array into columns.
-    """
-    v = value.cast("double")
-    return [
-        F.count(v).alias(n_name),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"),
-        F.percentile(v, list(QUARTILES)).alias("_quartiles"),
-        F.max(v).alias("max"),
-    ]
+QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+STAT_COLUMNS = ("mean", "std", "min", *QUARTILES, "max")
 
 
 def approx_quartiles(value: Column, accuracy: int = 10_000) -> Column:
     """Quartiles within rank error 1/accuracy of n, from a bounded-memory sketch."""
-    return F.percentile_approx(value.cast("double"), list(QUARTILES), accuracy)
-
-
-def finish_quartiles(df, source: str = "_quartiles"):
-    return (
-        df.withColumn("q25", F.col(source)[0])
-        .withColumn("q50", F.col(source)[1])
-        .withColumn("q75", F.col(source)[2])
-        .drop(source)
-    )
+    return F.percentile_approx(value.cast("double"), list(QUARTILES.values()), accuracy)
 
 
-STAT_COLUMNS = ("mean", "std", "min", "q25", "q50", "q75", "max")
+def finish_quartiles(df: DataFrame, source: str = "_quartiles") -> DataFrame:
+    """Lift an array of quartiles into columns."""
+    return df.withColumns({name: F.col(source)[i] for i, name in enumerate(QUARTILES)}).drop(source)

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodlens.functions.stats import STAT_COLUMNS, approx_quartiles, describe_columns, finish_quartiles
+from moodlens.functions.stats import STAT_COLUMNS, approx_quartiles, finish_quartiles
+from moodlens.operators.statistics import describe
 from moodlens.operators.videos import COUNT_COLUMNS
 
 
@@ -41,10 +42,8 @@ def engagement_stats(scored: DataFrame, classes: Sequence[str] | None = None,
     """n, mean, std, min, quartiles and max of each measure per class, unrounded."""
     rows = scored if classes is None else scored.where(F.col(class_col).isin(list(classes)))
     rows = rows.where(F.col(class_col).isNotNull())
-    stats = _long(rows, measures, class_col).groupBy(class_col, "measure").agg(
-        *describe_columns(F.col("value"))
-    )
-    return finish_quartiles(stats).select(class_col, "measure", "n", *STAT_COLUMNS)
+    stats = describe(_long(rows, measures, class_col), "value", [class_col, "measure"])
+    return stats.select(class_col, "measure", "n", *STAT_COLUMNS)
 
 
 def engagement_report(scored: DataFrame, classes: Sequence[str] = ("positive", "negative"),
@@ -52,12 +51,9 @@ def engagement_report(scored: DataFrame, classes: Sequence[str] = ("positive", "
                       digits: int = 2) -> DataFrame:
     """Per (class, measure): videos of the class and statistics rounded half to even."""
     rows = scored.where(F.col(class_col).isin(list(classes)))
-    stats = _long(rows, measures, class_col).groupBy(class_col, "measure").agg(
-        F.count(F.lit(1)).alias("n_videos"), *describe_columns(F.col("value"))[1:]
-    )
-    stats = finish_quartiles(stats)
+    stats = describe(_long(rows, measures, class_col), "value", [class_col, "measure"])
     return stats.select(
-        class_col, "measure", "n_videos", *[F.bround(c, digits).alias(c) for c in STAT_COLUMNS]
+        class_col, "measure", F.col("n_rows").alias("n_videos"), *[F.bround(c, digits).alias(c) for c in STAT_COLUMNS]
     )
 
 

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodlens.functions import text as T
-from moodlens.functions.stats import approx_quartiles, describe_columns, finish_quartiles
+from moodlens.functions.stats import approx_quartiles, finish_quartiles
 from moodlens.functions.vectors import cosine
 from moodlens.operators.cleaning import TextCleaner
+from moodlens.operators.embeddings import add_vector_sum, numbered
+from moodlens.operators.statistics import describe
 from moodlens.operators.videos import latest_success
 
 
@@ -21,13 +23,19 @@ def generated_by_url(snapshots: DataFrame, captions: DataFrame) -> DataFrame:
 
 
 def attach_generated(annotations: DataFrame, generated: DataFrame) -> DataFrame:
-    """Left join on the exact URL; unmatched or null URLs keep the annotation with nulls."""
-    return annotations.join(generated, "webVideoUrl", "left").select(
-        "annotation_id", "webVideoUrl", "annotator", "summary_from_human", "video_id", "summary"
-    )
+    """Left join on the exact URL; unmatched or null URLs keep the annotation with nulls.
+
+    Rows without a URL match nothing, so they stay out of the join, where one task would get
+    them all.
+    """
+    columns = ["annotation_id", "webVideoUrl", "annotator", "summary_from_human", "video_id", "summary"]
+    has_url = F.col("webVideoUrl").isNotNull()
+    matched = annotations.where(has_url).join(generated, "webVideoUrl", "left").select(columns)
+    missing = {c: F.lit(None).cast(generated.schema[c].dataType) for c in ("video_id", "summary")}
+    return matched.unionByName(annotations.where(~has_url).withColumns(missing).select(columns))
 
 
-def validate(attached: DataFrame, cleaner: TextCleaner, sum_vectors) -> DataFrame:
+def validate(attached: DataFrame, cleaner: TextCleaner, vectors: DataFrame) -> DataFrame:
     """Cosine similarity of summed pretrained vectors of both cleaned texts.
 
     0.0 when either sum is all zeros; null when either cleaned text is null.
@@ -37,22 +45,16 @@ def validate(attached: DataFrame, cleaner: TextCleaner, sum_vectors) -> DataFram
         cleaner.clean(T.strip_phrase(F.col("summary"), T.SUMMARY_OPENING)).alias("summary_clean"),
         cleaner.clean(T.strip_phrase(F.col("summary_from_human"), T.HUMAN_OPENING)).alias("human_clean"),
     )
-    gen = sum_vectors(T.split_clean(F.col("summary_clean")))
-    hum = sum_vectors(T.split_clean(F.col("human_clean")))
-    return cleaned.withColumn(
-        "similarity",
-        F.when(
-            F.col("summary_clean").isNotNull() & F.col("human_clean").isNotNull(),
-            cosine(gen["sum"], hum["sum"]),
-        ),
-    )
+    summed = numbered(cleaned, "cleaned-summaries")
+    for text in ("summary_clean", "human_clean"):
+        summed = add_vector_sum(summed, T.split_clean(text), vectors, f"_{text}")
+    similarity = cosine(F.col("_summary_clean.sum"), F.col("_human_clean.sum"))
+    return summed.select(*cleaned.columns, similarity.alias("similarity"))
 
 
 def similarity_stats(validated: DataFrame) -> DataFrame:
-    s = F.col("similarity")
-    stats = validated.agg(*describe_columns(s), F.count_if(s.isNull()).alias("n_null"))
-    return finish_quartiles(stats).select(
-        "n", "n_null", "mean", "std", "min", "q25", "q50", "q75", "max"
+    return describe(validated, "similarity").select(
+        "n", (F.col("n_rows") - F.col("n")).alias("n_null"), "mean", "std", "min", "q25", "q50", "q75", "max"
     )
 
 

@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from moodlens.functions import text as T
-from moodlens.functions.lookup import vector_summer
 from moodlens.functions.vectors import scale
 from moodlens.operators import corpus as C
 from moodlens.operators import engagement as EG
 from moodlens.operators import metrics as M
 from moodlens.operators import models as MD
 from moodlens.operators import videos as V
+from moodlens.operators.embeddings import add_vector_sum, numbered
 from moodlens.plans import corpus_jobs, video_jobs
 from moodlens.session import input_path, run_path
 from moodlens.sources.files import read_csv, write_csv, write_json, write_table
@@ -39,13 +39,12 @@ _training = threading.Lock()
 
 def document_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Mean pretrained vector per corpus row; unknown tokens count in the divisor."""
-    sum_vectors, _ = vector_summer(read_table(spark, root, "pretrained_vectors"))
-    corpus = corpus_jobs.corpus(spark, root)
-    tokens = T.split_clean(F.col("clean"))
-    summed = corpus.select("clean_text", "category", F.size(tokens).alias("_n"), sum_vectors(tokens).alias("_s"))
+    tokens = T.split_clean("clean")
+    corpus = numbered(corpus_jobs.corpus(spark, root), "corpus")
+    summed = add_vector_sum(corpus, tokens, read_table(spark, root, "pretrained_vectors"), "_s")
     return summed.select(
         "clean_text", "category",
-        scale(F.col("_s.sum"), F.col("_n")).alias("vector"),
+        scale(F.col("_s.sum"), F.size(tokens)).alias("vector"),
         F.col("_s.n_known").alias("n_known"),
     )
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from moodlens.functions.lookup import vector_summer
 from moodlens.operators import engagement as EG
 from moodlens.operators import summaries as S
 from moodlens.operators import terms as TM
@@ -107,8 +106,7 @@ def attach_generated_summaries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _validated(spark: SparkSession, root: str) -> DataFrame:
-    sum_vectors, _ = vector_summer(read_table(spark, root, "pretrained_vectors"))
-    return S.validate(_attached(spark, root), cleaner_for(spark, root), sum_vectors)
+    return S.validate(_attached(spark, root), cleaner_for(spark, root), read_table(spark, root, "pretrained_vectors"))
 
 
 def validate_summaries(spark: SparkSession, root: str) -> DataFrame:

@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from moodlens.functions.lookup import vector_summer
 from moodlens.functions.vectors import cosine, scale
 from moodlens.operators import videos as V
+from moodlens.operators.embeddings import ROW, add_vector_sum, numbered
 from moodlens.plans import video_jobs
 from moodlens.sources.tables import read_table, stream_table
 from moodlens.streaming import jobs as J
@@ -32,11 +32,11 @@ def test_snapshot_state_merges_with_repeated_deliveries(spark, sf001):
 
 
 def test_summed_vectors_count_unknown_tokens(spark):
-    vectors = spark.createDataFrame([("a", [2.0, 4.0]), ("b", [1.0, 0.0])], "word string, vector array<float>")
-    summer, dim = vector_summer(vectors)
-    assert dim == 2
+    vectors = spark.createDataFrame([("a", [2.0, 4.0]), ("b", [1.0, 0.0]), ("a", [2.0, 4.0]), (None, [9.0, 9.0]), ("c", None)],
+                                    "word string, vector array<float>")
     docs = spark.createDataFrame([(["a", "zz"],), (["zz"],), ([],), (None,), (["a", "b", "a"],)], "t array<string>")
-    out = docs.select(summer(F.col("t")).alias("s"), F.size("t").alias("n")).select(
+    summed = add_vector_sum(numbered(docs.coalesce(1), "docs"), F.col("t"), vectors, "s").orderBy(ROW)
+    out = summed.withColumn("n", F.size("t")).select(
         scale(F.col("s.sum"), F.col("n")).alias("mean"), F.col("s.n_known").alias("k")).collect()
     assert out[0].mean == [1.0, 2.0] and out[0].k == 1  # half of the vector of "a"
     assert out[1].mean == [0.0, 0.0] and out[1].k == 0
