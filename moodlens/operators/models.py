@@ -10,8 +10,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodlens.session import spread
-
 # Settings of the published runs.
 VECTOR_SIZE = 100
 WINDOW = 15
@@ -49,13 +47,14 @@ def embed(df: DataFrame, model: Word2VecModel, tokens_col: str, out_col: str) ->
 
 def fit_classifier(train: DataFrame, layers: Sequence[int], features_col: str = "features",
                    label_col: str = "label", max_iter: int = MLP_MAX_ITER, seed: int = SEED,
-                   block_size: int = 128, tol: float = 1e-6) -> MultilayerPerceptronClassificationModel:
+                   block_size: int = 128, tol: float = 1e-6,
+                   partitions: int | None = None) -> MultilayerPerceptronClassificationModel:
     """L-BFGS trained perceptron; ``features_col`` may be an array<double> or a vector.
 
-    Every iteration is a distributed gradient pass, so the training rows are spread over
-    all cores first when they come from fewer partitions than that.
+    Every iteration is a distributed gradient pass, so the training rows are first dealt out
+    evenly to ``partitions`` tasks, by default one for each core of the cluster.
     """
-    data = spread(train)
+    data = train.repartition(partitions or train.sparkSession.sparkContext.defaultParallelism)
     if dict(train.dtypes)[features_col].startswith("array"):
         data = data.withColumn(features_col, array_to_vector(features_col))
     mlp = MultilayerPerceptronClassifier(

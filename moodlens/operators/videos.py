@@ -41,14 +41,18 @@ def snapshot_state(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def merge_snapshot_state(current: DataFrame, batch_state: DataFrame) -> DataFrame:
-    both = current.unionByName(batch_state)
-    return both.groupBy("video_id").agg(
+def combine_snapshot_states(states: DataFrame) -> DataFrame:
+    """One state per video from the states of several batches."""
+    return states.groupBy("video_id").agg(
         F.max("latest").alias("latest"),
         F.array_distinct(F.flatten(F.collect_list("scraped_times"))).alias("scraped_times"),
     )
 
 
+def merge_snapshot_state(current: DataFrame, batch_state: DataFrame) -> DataFrame:
+    return combine_snapshot_states(current.unionByName(batch_state))
+
+
 def snapshot_rows(state: DataFrame) -> DataFrame:
     """The current-video table from a snapshot state."""
     cols = [F.col("video_id")] + [
@@ -82,13 +86,17 @@ def caption_state(captions: DataFrame) -> DataFrame:
     )
 
 
-def merge_caption_state(current: DataFrame, batch_state: DataFrame) -> DataFrame:
-    both = current.unionByName(batch_state)
-    return both.groupBy("video_id").agg(
+def combine_caption_states(states: DataFrame) -> DataFrame:
+    """One state per video from the states of several batches."""
+    return states.groupBy("video_id").agg(
         F.max("best").alias("best"), F.sum("n_attempts").alias("n_attempts")
     )
 
 
+def merge_caption_state(current: DataFrame, batch_state: DataFrame) -> DataFrame:
+    return combine_caption_states(current.unionByName(batch_state))
+
+
 def caption_rows(state: DataFrame) -> DataFrame:
     return state.select(
         "video_id",
@@ -179,24 +187,34 @@ def strip_openings(captions: DataFrame) -> DataFrame:
     )
 
 
-def prepare_described(described: DataFrame, cleaner: TextCleaner) -> DataFrame:
-    """Clean the generated texts of described videos and extract their object-term sets.
+def clean_descriptions(described: DataFrame, cleaner: TextCleaner) -> DataFrame:
+    """Clean the raw ``summary`` and ``object`` of described videos and add the object terms.
 
-    ``described`` has video_id, webVideoUrl, the four counts, and the raw ``summary`` and
-    ``object`` of each video's current successful description. Openings are stripped,
-    both texts cleaned, incomplete rows dropped.
+    Openings are stripped and rows that lack either cleaned text dropped; other columns stay.
     """
-    text = described.select(
-        "video_id", "webVideoUrl", *COUNT_COLUMNS,
-        T.strip_phrase(F.col("summary"), T.SUMMARY_OPENING).alias("summary"),
-        T.strip_phrase(F.col("object"), T.OBJECT_OPENING).alias("object"),
-    )
+    text = described.withColumns({
+        "summary": T.strip_phrase(F.col("summary"), T.SUMMARY_OPENING),
+        "object": T.strip_phrase(F.col("object"), T.OBJECT_OPENING),
+    })
     cleaned = text.withColumn("clean", cleaner.clean(F.col("summary"))).withColumn(
         "object_clean", cleaner.clean(F.col("object"))
     )
-    required = [*COUNT_COLUMNS, "summary", "object", "clean", "object_clean"]
-    kept = cleaned.na.drop("any", subset=required)
-    return kept.withColumn("object_terms", T.term_set(F.col("object_clean"))).select(
+    kept = cleaned.na.drop("any", subset=["summary", "object", "clean", "object_clean"])
+    return kept.withColumn("object_terms", T.term_set(F.col("object_clean")))
+
+
+def with_counts(videos: DataFrame) -> DataFrame:
+    """Videos whose four engagement counts are all known."""
+    return videos.na.drop("any", subset=list(COUNT_COLUMNS))
+
+
+def prepare_described(described: DataFrame, cleaner: TextCleaner) -> DataFrame:
+    """Text and object terms of the described videos that have all counts and both texts.
+
+    ``described`` has video_id, webVideoUrl, the four counts, and the raw ``summary`` and
+    ``object`` of each video's current successful description.
+    """
+    return clean_descriptions(with_counts(described), cleaner).select(
         "video_id", "webVideoUrl", *COUNT_COLUMNS, "summary", "object", "clean", "object_clean",
         "object_terms",
     )

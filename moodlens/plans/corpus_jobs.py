@@ -11,7 +11,7 @@ from moodlens.operators import corpus as C
 from moodlens.operators import profiling
 from moodlens.operators.cleaning import TextCleaner
 from moodlens.operators.models import WINDOW
-from moodlens.session import run_path, spread
+from moodlens.session import run_path
 from moodlens.sources.tables import read_table
 
 
@@ -33,7 +33,7 @@ def cleaner_for(spark: SparkSession, root: str) -> TextCleaner:
 
 
 def _reviews(spark: SparkSession, root: str) -> DataFrame:
-    return spread(read_table(spark, root, "business_reviews"))
+    return read_table(spark, root, "business_reviews")
 
 
 # ---- review cleaning, one stage at a time -------------------------------------------
@@ -97,7 +97,7 @@ def _sources(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, Data
     return (
         read_table(spark, root, "tweet_posts"),
         read_table(spark, root, "forum_comments"),
-        spread(read_table(spark, root, "business_reviews")),
+        read_table(spark, root, "business_reviews"),
     )
 
 

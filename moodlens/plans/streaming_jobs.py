@@ -8,13 +8,11 @@ state of the sink.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from moodlens.operators import terms as TM
-from moodlens.operators import videos as V
 from moodlens.plans import model_jobs
 from moodlens.plans.corpus_jobs import cleaner_for
-from moodlens.session import input_path, materialize
+from moodlens.session import input_path
 from moodlens.sources.tables import read_table, stream_table
 from moodlens.streaming import jobs as J
 
@@ -28,12 +26,6 @@ def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     return stream_table(spark, root, name)
 
 
-def _meta(spark: SparkSession, root: str) -> DataFrame:
-    """Latest snapshot metadata, written once per run as the static side of the streams."""
-    latest = V.latest_snapshots(read_table(spark, root, "short_videos"))
-    return materialize(latest.select("video_id", "webVideoUrl", *V.COUNT_COLUMNS), "video-meta")
-
-
 def streaming_corpus_ingest(spark: SparkSession, root: str) -> DataFrame:
     sink, ckpt = _paths(spark, root, "corpus_ingest")
     J.ingest_corpus(_stream(spark, root, "tweet_posts"), cleaner_for(spark, root), sink, ckpt)
@@ -54,9 +46,8 @@ def streaming_caption_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_object_frequencies(spark: SparkSession, root: str) -> DataFrame:
     sink, ckpt = _paths(spark, root, "object_terms")
-    J.track_object_terms(_stream(spark, root, "video_captions"), _meta(spark, root),
-                         cleaner_for(spark, root), sink, ckpt)
-    return TM.object_frequencies(J.current_object_terms(spark, sink))
+    J.track_object_terms(_stream(spark, root, "video_captions"), cleaner_for(spark, root), sink, ckpt)
+    return TM.object_frequencies(J.current_object_terms(spark, sink, read_table(spark, root, "short_videos")))
 
 
 def streaming_video_scoring(spark: SparkSession, root: str, model_name: str | None = None) -> DataFrame:
@@ -66,6 +57,5 @@ def streaming_video_scoring(spark: SparkSession, root: str, model_name: str | No
     def scorer(prepared: DataFrame) -> DataFrame:
         return model_jobs.score_prepared(spark, root, prepared, model_name)
 
-    J.score_stream(_stream(spark, root, "video_captions"), _meta(spark, root), cleaner_for(spark, root),
-                   scorer, sink, ckpt)
-    return J.current_scores(spark, sink).select("video_id", "caption_id", "prediction", "sentiment", "probability")
+    J.score_stream(_stream(spark, root, "video_captions"), cleaner_for(spark, root), scorer, sink, ckpt)
+    return J.current_scores(spark, sink, read_table(spark, root, "short_videos"))

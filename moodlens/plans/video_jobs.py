@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import time
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from moodlens.operators import summaries as S
 from moodlens.operators import terms as TM
 from moodlens.operators import videos as V
 from moodlens.plans.corpus_jobs import cleaner_for
-from moodlens.session import input_path, materialize, run_path
+from moodlens.session import input_name, input_path, materialize, new_run, run_path
 from moodlens.sources.tables import read_table
 
 
@@ -26,20 +25,32 @@ def _captions(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "video_captions")
 
 
-def latest_video_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Current row per video; the snapshot state is written so later batches merge into it."""
+def _merge(state: DataFrame, root: str, table: str, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add the state of the batch in ``root`` to ``table``; return the state of all its batches.
+
+    Each run writes a folder of its own. Where a batch was merged before, its newest run
+    replaces the earlier ones, so a repeated or restarted job counts nothing twice.
+    """
+    run = new_run()
+    marked = state.withColumns({"batch": F.lit(input_name(root)), "run": F.lit(run)})
+    marked.write.parquet(f"{table}/{run}")
+    every = state.sparkSession.read.schema(marked.schema).parquet(f"{table}/*")
+    newest = every.groupBy("batch").agg(F.max("run").alias("run"))
+    return combine(every.join(newest, ["batch", "run"], "left_semi"))
+
+
+def latest_video_snapshots(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Merge the snapshots in ``root`` into ``table`` (by default a new one); one row per video."""
     state = V.snapshot_state(_snapshots(spark, root))
-    path = run_path(spark, root, "current_videos_state")
-    state.write.mode("overwrite").parquet(path)
-    return V.snapshot_rows(spark.read.parquet(path))
+    table = table or run_path(spark, root, "current_videos")
+    return V.snapshot_rows(_merge(state, root, table, V.combine_snapshot_states))
 
 
-def caption_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Current description per video; the state is written so later attempts merge into it."""
+def caption_upsert(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Merge the attempts in ``root`` into ``table`` (by default a new one); one row per video."""
     state = V.caption_state(_captions(spark, root))
-    path = run_path(spark, root, "described_videos_state")
-    state.write.mode("overwrite").parquet(path)
-    return V.caption_rows(spark.read.parquet(path))
+    table = table or run_path(spark, root, "current_captions")
+    return V.caption_rows(_merge(state, root, table, V.combine_caption_states))
 
 
 def videos_pending_description(spark: SparkSession, root: str) -> DataFrame:
@@ -166,7 +177,7 @@ def describe_videos(spark: SparkSession, root: str, describer, media_root: str =
     pending = materialize(latest.join(done, "video_id", "left_anti"), "pending-videos")
     n = partitions or spark.sparkContext.defaultParallelism
     for part in range(parts):
-        run = f"run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        run = new_run()
         some = pending.where(F.pmod(F.xxhash64("video_id"), F.lit(parts)) == part)
         described = describe_media(some.repartition(n, "video_id"), describer).withColumn("run", F.lit(run))
         described.select("video_id", "object", "summary", "error", "run").write.parquet(f"{table}/{run}")

@@ -67,10 +67,15 @@ def input_path(spark: SparkSession, root: str, *parts: str) -> str:
     return output_path(spark, input_name(root), *parts)
 
 
+def new_run() -> str:
+    """A folder name never used before; later runs get later names."""
+    return f"run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def run_path(spark: SparkSession, root: str, name: str) -> str:
     """A new folder for one run's table ``name``. Later runs get later names, so runs never
     overwrite each other and the last one in order is the newest."""
-    return input_path(spark, root, name, f"run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+    return input_path(spark, root, name, new_run())
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
@@ -100,14 +105,3 @@ def bounded(df: DataFrame, max_rows: int, what: str) -> int:
     if n > max_rows:
         raise ValueError(f"{what} has {n} rows, above the broadcast bound of {max_rows}")
     return n
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores before a costly per-row stage, only when it has fewer
-    partitions than the cluster's parallelism (a small file with one row group).
-
-    Large inputs already scan as many splits and are returned unchanged, so no shuffle
-    is added where the data is big.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlens.functions import labels as L
 from moodlens.operators import videos as V
 from moodlens.operators.cleaning import TextCleaner
+from moodlens.session import materialize
 from moodlens.streaming.changelog import DELETED_COL, batch_writer, current, run_available
 
 SNAPSHOT_VALUE_COLUMNS = [c for c in V.SNAPSHOT_COLUMNS if c != "video_id"] + ["n_snapshots"]
@@ -58,65 +61,56 @@ def current_captions(spark: SparkSession, sink: str) -> DataFrame:
     return current(spark, sink, ["video_id"], CAPTION_VALUE_COLUMNS)
 
 
-def _prepared_changes(batch: DataFrame, meta: DataFrame, cleaner: TextCleaner) -> tuple[DataFrame, DataFrame]:
-    """Prepared rows of the videos whose current caption changed, and the changed keys."""
-    rows = V.caption_rows(batch)
-    ok = rows.where(F.col("error").isNull() & F.col("caption_id").isNotNull())
-    described = meta.join(ok.select("video_id", "caption_id", "object", "summary"), "video_id")
-    prepared = V.prepare_described(described, cleaner).join(
-        ok.select("video_id", "caption_id"), "video_id"
-    )
-    return prepared, rows.select("video_id")
+def _follow_descriptions(captions: DataFrame, cleaner: TextCleaner, derive: Callable[[DataFrame], DataFrame],
+                         columns: Sequence[str], sink: str, checkpoint: str) -> None:
+    """Upsert what ``derive`` makes of each video's current cleaned description into ``sink``.
 
+    A video whose new description gives nothing is marked deleted. Metadata plays no part
+    here: readers join the newest, so it may arrive before or after the description.
+    """
+    def to_rows(batch: DataFrame, _epoch: int) -> DataFrame:
+        # Written once: every use of the batch itself would update the stream's state again.
+        rows = materialize(V.caption_rows(batch), "described-batch")
+        described = rows.where(F.col("error").isNull()).select("video_id", "caption_id", "object", "summary")
+        derived = derive(V.clean_descriptions(described, cleaner)).select(
+            "video_id", *columns, F.lit(False).alias(DELETED_COL))
+        changed = rows.select("video_id").join(derived, "video_id", "left")
+        return changed.withColumn(DELETED_COL, F.coalesce(DELETED_COL, F.lit(True)))
+
+    writer = V.caption_state(captions).writeStream.outputMode("update").foreachBatch(batch_writer(sink, to_rows))
+    run_available(writer, checkpoint)
 
-def _with_tombstones(changed: DataFrame, rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Rows for prepared videos plus a deletion marker for changed videos that dropped out."""
-    gone = changed.join(rows.select("video_id"), "video_id", "left_anti")
-    marks = gone.select("video_id", *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in columns],
-                        F.lit(True).alias(DELETED_COL))
-    return rows.select("video_id", *columns, F.lit(False).alias(DELETED_COL)).unionByName(marks)
 
+def _of_counted_videos(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Rows of the videos whose newest snapshot has all engagement counts."""
+    return rows.join(V.with_counts(V.latest_snapshots(snapshots)), "video_id", "left_semi")
 
-def track_object_terms(captions: DataFrame, meta: DataFrame, cleaner: TextCleaner, sink: str,
-                       checkpoint: str) -> None:
-    """Maintain each video's current object-term set as its captions arrive.
 
-    ``meta`` (video_id, webVideoUrl, counts) is the static metadata side. A newer
-    successful caption replaces the video's terms; counts are computed over the current
-    sets (``current_object_terms``), so a replaced caption contributes nothing.
-    """
-    state = V.caption_state(captions)
+TERM_COLUMNS = ["caption_id", "object_terms"]
+SCORE_COLUMNS = ["caption_id", "prediction", "sentiment", "probability"]
 
-    def to_rows(batch: DataFrame, _epoch: int) -> DataFrame:
-        prepared, changed = _prepared_changes(batch, meta, cleaner)
-        return _with_tombstones(changed, prepared.select("video_id", "caption_id", "object_terms"),
-                                ["caption_id", "object_terms"])
 
-    writer = state.writeStream.outputMode("update").foreachBatch(batch_writer(sink, to_rows))
-    run_available(writer, checkpoint)
+def track_object_terms(captions: DataFrame, cleaner: TextCleaner, sink: str, checkpoint: str) -> None:
+    """Maintain each video's current object-term set as its captions arrive.
 
+    A newer successful caption replaces the video's terms; counts are computed over the
+    current sets (``current_object_terms``), so a replaced caption contributes nothing.
+    """
+    _follow_descriptions(captions, cleaner, lambda prepared: prepared, TERM_COLUMNS, sink, checkpoint)
 
-def current_object_terms(spark: SparkSession, sink: str) -> DataFrame:
-    return current(spark, sink, ["video_id"], ["caption_id", "object_terms"])
 
+def current_object_terms(spark: SparkSession, sink: str, snapshots: DataFrame) -> DataFrame:
+    return _of_counted_videos(current(spark, sink, ["video_id"], TERM_COLUMNS), snapshots)
 
-def score_stream(captions: DataFrame, meta: DataFrame, cleaner: TextCleaner, scorer, sink: str,
+
+def score_stream(captions: DataFrame, cleaner: TextCleaner, scorer: Callable[[DataFrame], DataFrame], sink: str,
                  checkpoint: str) -> None:
     """Score each video's current caption as it arrives; rescoring replaces the old score.
 
-    ``scorer`` maps prepared rows to rows with prediction, sentiment and probability.
+    ``scorer`` adds prediction, sentiment and probability to rows with cleaned text.
     """
-    state = V.caption_state(captions)
-    cols = ["caption_id", "prediction", "sentiment", "probability"]
-
-    def to_rows(batch: DataFrame, _epoch: int) -> DataFrame:
-        prepared, changed = _prepared_changes(batch, meta, cleaner)
-        scored = scorer(prepared).select("video_id", *cols)
-        return _with_tombstones(changed, scored, cols)
-
-    writer = state.writeStream.outputMode("update").foreachBatch(batch_writer(sink, to_rows))
-    run_available(writer, checkpoint)
+    _follow_descriptions(captions, cleaner, scorer, SCORE_COLUMNS, sink, checkpoint)
 
 
-def current_scores(spark: SparkSession, sink: str) -> DataFrame:
-    return current(spark, sink, ["video_id"], ["caption_id", "prediction", "sentiment", "probability"])
+def current_scores(spark: SparkSession, sink: str, snapshots: DataFrame) -> DataFrame:
+    return _of_counted_videos(current(spark, sink, ["video_id"], SCORE_COLUMNS), snapshots)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodlens.operators import describe
 from moodlens.operators import models as MD
-from moodlens.plans import model_jobs, video_jobs
+from moodlens.plans import model_jobs, streaming_jobs, video_jobs
 from moodlens.session import input_path
 from moodlens.sources.files import read_csv, write_csv
 from moodlens.sources.tables import SCHEMAS, stream_table
@@ -96,3 +96,51 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, tmp_path):
     query = stream_table(spark, root, "short_videos").writeStream.format("memory").queryName("streamed").trigger(availableNow=True).start()
     query.awaitTermination()
     assert spark.table("streamed").count() == 2
+
+
+def _captions(spark, root, rows):
+    """Made-up attempts (caption_id, video_id, object; none when it failed) as a table of ``root``."""
+    made = spark.createDataFrame(rows, "caption_id long, video_id long, object string").select(
+        "caption_id", "video_id", F.date_add(F.lit("2023-01-01").cast("date"), F.col("caption_id").cast("int")).cast("timestamp").alias("described_at"),
+        F.when(F.col("object").isNotNull(), F.struct("object", F.lit("A brown dog runs home").alias("summary"))).alias("result"),
+        F.when(F.col("object").isNull(), F.lit("timeout")).alias("error"),
+    )
+    columns = [(F.col(f.name) if f.name in made.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in SCHEMAS["video_captions"]]
+    made.select(columns).write.mode("append").parquet(f"{root}/video_captions.parquet")
+    return str(root)
+
+
+def _rows(df):
+    return sorted(map(tuple, df.collect()))
+
+
+@pytest.mark.parametrize("job, write, first, second", [
+    (video_jobs.latest_video_snapshots, _videos, [(1, 0, 5), (2, 3, 5)], [(1, 1, 9), (2, 1, 1), (3, 0, 2)]),
+    (video_jobs.caption_upsert, _captions, [(1, 1, "old dog"), (5, 2, None)], [(2, 1, None), (3, 1, "new dog"), (4, 2, "cat")]),
+])
+def test_batches_merge_to_one_run_over_both(spark, tmp_path, job, write, first, second):
+    one, two = write(spark, tmp_path / "one", first), write(spark, tmp_path / "two", second)
+    both, table = write(spark, tmp_path / "both", first + second), str(tmp_path / "table")
+    want = _rows(job(spark, both))
+    assert _rows(job(spark, one, table)) == _rows(job(spark, one))
+    assert _rows(job(spark, two, table)) == want
+    assert _rows(job(spark, one, table)) == want  # a repeated batch counts nothing twice
+
+
+def test_streamed_terms_follow_late_metadata_and_new_captions(spark, tmp_path):
+    root = _videos(spark, tmp_path / "v", [(1, 0, 5)])
+    spark.createDataFrame([("the",)], "word string").write.parquet(f"{root}/stop_words.parquet")
+    spark.createDataFrame([("dogs", "dog")], "form string, lemma string").write.parquet(f"{root}/lemma_lexicon.parquet")
+    _captions(spark, root, [(1, 1, "dogs near water"), (2, 2, "cats near trees")])
+
+    def streamed():
+        return {r.term: r.n_videos for r in streaming_jobs.streaming_object_frequencies(spark, root).collect()}
+
+    assert streamed() == {}  # no engagement counts are known yet but plays
+    full = spark.read.schema(SCHEMAS["short_videos"]).parquet(f"{_videos(spark, tmp_path / 'late', [(1, 1, 5), (2, 1, 5)])}/short_videos.parquet")
+    full = full.fillna(0, ["diggCount", "commentCount", "shareCount"])
+    full.write.mode("append").parquet(f"{root}/short_videos.parquet")
+    assert streamed() == {"dog": 1, "near": 2, "water": 1, "cats": 1, "trees": 1}
+    _captions(spark, root, [(3, 2, "birds near rocks")])
+    assert streamed() == {"dog": 1, "near": 2, "water": 1, "birds": 1, "rocks": 1}
+    assert streamed() == {r.term: r.n_videos for r in video_jobs.object_frequencies(spark, root).collect()}
