@@ -1,4 +1,4 @@
-"""Session-level helpers: where shared files go and how small sides are broadcast."""
+"""Session-level helpers: where shared files go, and size checks for broadcast tables."""
 
 from __future__ import annotations
 
