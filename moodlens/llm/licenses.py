@@ -19,20 +19,23 @@ from moodlens.llm.words import ALPHANUMERIC
 
 # Phrases that are looked for word by word, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-# Short notices by label, in the words that stand for them.
+# Short notices by label, in the words that stand for them. Words marked by a star tell the
+# license from its relatives.
 NOTICES = {
-    "apache-2.0": ("licensed under the apache license version 2 0",),
+    "apache-2.0": ("licensed under the *apache license version *2 0",),
     "bsd": ("redistribution and use in source and binary forms",),
-    "cc-by-nc": ("licensed under cc by nc 4 0", "creative commons attribution noncommercial"),
-    "cc-by-sa": ("licensed under cc by sa 4 0", "creative commons attribution sharealike"),
-    "gpl-3.0": ("licensed under the gnu general public license version 3",),
-    "mit": ("released under the mit license", "permission is hereby granted free of charge to any person"),
-    "mpl-2.0": ("subject to the terms of the mozilla public license",),
+    "cc-by-nc": ("licensed under cc by *nc 4 0", "creative commons attribution *noncommercial"),
+    "cc-by-sa": ("licensed under cc by *sa 4 0", "creative commons attribution *sharealike"),
+    "gpl-3.0": ("licensed under the gnu general public license version *3",),
+    "mit": ("released under the *mit license", "permission is hereby granted free of charge to any person"),
+    "mpl-2.0": ("subject to the terms of the *mozilla public license",),
     "public-domain": ("released into the public domain",),
     "reserved": ("all rights reserved",),
 }
 # One error is allowed for this many characters.
 CHARACTERS_PER_ERROR = 12
+# Starred words have to be right, but long ones may have two errors, as a swap of letters has.
+LONG_WORD, LONG_WORD_ERRORS = 6, 2
 _WORDS_ONLY = bytes(b if ALPHANUMERIC[b] else 32 for b in range(256))
 
 
@@ -42,14 +45,20 @@ class Notice(NamedTuple):
     errors: int
     seeds: tuple[tuple[int, str], ...]
     pattern: regex.Pattern
+    telling: tuple[regex.Pattern, ...]
 
 
 @lru_cache(maxsize=None)
-def notice(label: str, text: str) -> Notice:
+def notice(label: str, marked: str) -> Notice:
+    text = marked.replace("*", "")
+    telling = tuple(
+        regex.compile(f"(?<= )(?:{regex.escape(word[1:])}){{e<={LONG_WORD_ERRORS if len(word) > LONG_WORD else 0}}}(?= )")
+        for word in marked.split() if word.startswith("*")
+    )
     errors = len(text) // CHARACTERS_PER_ERROR
     cuts = [len(text) * k // (errors + 1) for k in range(errors + 2)]
     seeds = tuple((a, text[a:b]) for a, b in zip(cuts, cuts[1:], strict=False))
-    return Notice(label, text, errors, seeds, regex.compile(f"(?b)(?:{regex.escape(text)}){{e<={errors}}}"))
+    return Notice(label, text, errors, seeds, regex.compile(f"(?b)(?:{regex.escape(text)}){{e<={errors}}}"), telling)
 
 
 def places(text: str, part: str) -> list[int]:
@@ -60,19 +69,34 @@ def places(text: str, part: str) -> list[int]:
     return found
 
 
-def near_matches(text: str, wanted: Notice) -> list[tuple[int, int, int]]:
-    """Start, end and errors of the notice in ``text``, best first where candidates overlap."""
+def is_told(text: str, start: int, end: int, wanted: Notice) -> bool:
+    """Whether the words that ``text[start:end]`` touches include the notice's starred ones."""
+    while start and text[start] != " ":
+        start -= 1
+    stop = text.find(" ", end - 1)
+    words = f" {text[start : stop if stop >= 0 else len(text)].strip()} "
+    return all(word.search(words) for word in wanted.telling)
+
+
+def without_overlaps(found: list[tuple]) -> list[tuple]:
+    """Of overlapping (errors, start, end, ...) those with the fewest errors, then the longest."""
+    kept = []
+    for x in sorted(found, key=lambda x: (x[0], x[1] - x[2], *x[1:])):
+        if all(x[2] <= k[1] or x[1] >= k[2] for k in kept):
+            kept.append(x)
+    return kept
+
+
+def near_matches(text: str, wanted: Notice) -> set[tuple[int, int, int]]:
+    """Errors, start and end of the notice wherever it stands in ``text``."""
     found, windows = set(), set()
     for offset, seed in wanted.seeds:
         windows |= {max(0, at - offset - wanted.errors) for at in places(text, seed)}
     for start in windows:
         if m := wanted.pattern.search(text, start, start + len(wanted.text) + 2 * wanted.errors):
-            found.add((sum(m.fuzzy_counts), m.start(), m.end()))
-    kept = []
-    for errors, start, end in sorted(found):
-        if all(end <= a or start >= b for a, b, _ in kept):
-            kept.append((start, end, errors))
-    return sorted(kept)
+            if is_told(text, m.start(), m.end(), wanted):
+                found.add((sum(m.fuzzy_counts), m.start(), m.end()))
+    return found
 
 
 def scan(text: bytes, phrases: dict[str, str], notices: list[Notice]) -> dict:
@@ -80,11 +104,10 @@ def scan(text: bytes, phrases: dict[str, str], notices: list[Notice]) -> dict:
     joined = b" ".join([b"", *words, b""]).decode("utf-8", "replace")
     exact = [{"label": label, "word": joined.count(" ", 0, at)} for phrase, label in phrases.items() for at in places(joined, f" {phrase} ")]
     near = []
-    for wanted in notices:
-        for start, end, errors in near_matches(joined, wanted):
-            while joined[start] == " ":
-                start += 1
-            near.append({"label": wanted.label, "word": joined.count(" ", 0, start) - 1, "errors": errors, "score": 1 - errors / len(wanted.text), "text": joined[start:end].strip()})
+    for errors, start, end, label, length in without_overlaps([(*x, wanted.label, len(wanted.text)) for wanted in notices for x in near_matches(joined, wanted)]):
+        while joined[start] == " ":
+            start += 1
+        near.append({"label": label, "word": joined.count(" ", 0, start) - 1, "errors": errors, "score": 1 - errors / length, "text": joined[start:end].strip()})
     return {"n_words": len(words), "phrases": sorted(exact, key=lambda x: (x["word"], x["label"])), "notices": sorted(near, key=lambda x: (x["word"], x["label"]))}
 
 
@@ -94,7 +117,9 @@ def find_licenses(docs: DataFrame, text_col: str = "text", phrases: dict[str, st
     Words are runs of digits, letters and non-ASCII characters, A-Z in lower case.
     ``phrases`` are places where a phrase's words stand in a row (label and first word);
     ``notices`` are places within a few errors of a known notice (label, first word,
-    errors, score, text found). ``n_words`` counts the words.
+    errors, score, text found); of overlapping ones the best stays. Words marked by a star in
+    a notice have to be right, those of six letters and more within two errors. ``n_words``
+    counts the words.
 
     Null and empty texts have no words and no places. An existing ``licenses`` column is
     replaced; all others stay.
