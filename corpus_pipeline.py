@@ -15,6 +15,14 @@ from moodlens.llm import decontamination, line_dedup, packing, quality, simhash
 from moodlens.session import materialize
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """The documents with ``row_key``, which tells rows apart whose id is null or repeated.
+
+    They are written first, as the keys would differ if the rows were computed again.
+    """
+    return materialize(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality rules keep."""
     return quality.judge_quality(docs).where("quality.kept").select(docs.columns)
@@ -27,15 +35,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group."""
-    first = simhash.group_near_duplicates(docs).select(F.col("component_id").alias("doc_id")).distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """One row of every near-duplicate group: that with the smallest id, or any if none has one."""
+    keyed = with_row_key(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    groups = simhash.group_near_duplicates(keyed.select(order.alias("place"), "text"), id_col="place")
+    first = groups.where(F.col("place.row_key") == F.col("component_id.row_key")).select("place.row_key")
+    return keyed.join(first, "row_key", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that share no passage with a benchmark item."""
-    found = decontamination.find_passages(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    return docs.join(found.where("n_hit > 0"), "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_key(docs)
+    found = decontamination.find_passages(keyed, spark.read.parquet(f"{root}/benchmark.parquet"), id_col="row_key")
+    return keyed.join(found.where("n_hit > 0"), "row_key", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
