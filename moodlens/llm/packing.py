@@ -34,19 +34,20 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 def byte_bpe(path: str):
     """An encoder for the byte-level BPE vocabulary of a tokenizers JSON file.
 
-    The same ids as the tokenizers library gives without special tokens, several times
-    faster. Vocabularies of this kind write bytes as printable characters.
+    The same ids as the tokenizers library gives, several times faster; added tokens such as
+    ``<|endoftext|>`` keep their own ids in a text. Vocabularies of this kind write bytes as
+    printable characters.
     """
     import tiktoken
 
     with open(path, encoding="utf-8") as f:
-        vocabulary = json.load(f)["model"]["vocab"]
+        saved = json.load(f)
+    vocabulary, added = saved["model"]["vocab"], {t["content"]: t["id"] for t in saved.get("added_tokens") or ()}
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-    ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if all(c in byte_of for c in token)}
-    ranks.pop(b"<|endoftext|>", None)
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if token not in added and all(c in byte_of for c in token)}
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 class Run(NamedTuple):
@@ -141,7 +142,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int, id_c
                 part = batch.slice(at, 256)
                 rows, ids = [], []
                 for row, text in enumerate(part.column(1).to_pylist()):
-                    tokens = np.array([*encoder.encode_ordinary(text or ""), end_id], "<u4")
+                    tokens = np.array([*encoder.encode(text or "", allowed_special="all"), end_id], "<u4")
                     start, end = 0, (len(tokens) - 1) % length + 1
                     while start < len(tokens):
                         cut = tokens[start:end]
