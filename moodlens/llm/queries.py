@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlens.llm import decontamination, language_model, licenses, line_dedup, packing, pseudonyms, quality, secret_scan, simhash, toxicity
+from moodlens.llm import decontamination, language_model, licenses, line_dedup, packing, pseudonyms, quality, secret_scan, simhash, toxicity, window_filling
 
 # Key of the pseudonyms in ``pseudonymise_documents``; use a secret of your own for real data.
 EXAMPLE_KEY = "example-key"
@@ -43,6 +43,11 @@ def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
     return packing.pack_documents(_table(spark, root, "documents"))
 
 
+def fill_windows(spark: SparkSession, root: str) -> DataFrame:
+    """The place of every document's tokens in full sequences of 2,048 tokens."""
+    return window_filling.fill_sequences(_table(spark, root, "documents"))
+
+
 def deduplicate_lines(spark: SparkSession, root: str) -> DataFrame:
     """How many lines each document loses to earlier ones, and a digest of what stays."""
     done = line_dedup.drop_repeated_lines(_table(spark, root, "documents"))
