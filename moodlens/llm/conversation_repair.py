@@ -17,7 +17,6 @@ from __future__ import annotations
 import hashlib
 import itertools
 import math
-from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from operator import itemgetter
 
@@ -26,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from moodlens.llm.streams import batches_of, rows_of
 from moodlens.session import materialize
 
 SPACES = " \t\n\x0b\x0c\r"
@@ -100,22 +100,11 @@ def cheapest_edits(kind: int | None, state: int, after: Costs) -> tuple[tuple[tu
             return tuple(done), state
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*[column.to_pylist() for column in batch.columns], strict=True)
-
-
-def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    while some := list(itertools.islice(rows, 10_000)):
-        columns = zip(*some, strict=True)
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
-
-
 def _checkpoints(batches):
     """Blocks (conversation, first place, kinds) come from a conversation's last to its first;
     each gets the costs after it."""
     def ends():
-        for _, blocks in itertools.groupby(_rows(batches), itemgetter(0)):
+        for _, blocks in itertools.groupby(rows_of(batches), itemgetter(0)):
             costs = END
             for conversation, first, kinds in blocks:
                 yield conversation, first, kinds, costs
@@ -125,7 +114,7 @@ def _checkpoints(batches):
     first = next(batches := iter(batches), None)
     if first is not None:
         batches = itertools.chain([first], batches)
-        yield from _batches(ends(), first.schema.append(pa.field("costs", pa.list_(pa.float64()))))
+        yield from batches_of(ends(), first.schema.append(pa.field("costs", pa.list_(pa.float64()))))
 
 
 EDITS = pa.schema([("place", pa.int64()), ("part", pa.int32()), ("edit", pa.string()), ("new_role", pa.string()), ("misplaced", pa.bool_())])
@@ -135,7 +124,7 @@ def _walk(batches):
     """Blocks with their checkpoints come from a conversation's first to its last; gives a row
     per edit."""
     def edits():
-        for _, blocks in itertools.groupby(_rows(batches), itemgetter(0)):
+        for _, blocks in itertools.groupby(rows_of(batches), itemgetter(0)):
             state, role = START, None
             for _, first, kinds, after in blocks:
                 costs = [tuple(after)]
@@ -151,7 +140,7 @@ def _walk(batches):
             for part, (edit, new_role) in enumerate(missing, len(done)):
                 yield place, part, edit, new_role, False
 
-    yield from _batches(edits(), EDITS)
+    yield from batches_of(edits(), EDITS)
 
 
 def fault_of(text: Column, is_repeat: Column) -> Column:
@@ -223,7 +212,7 @@ def summarise_repairs(edits: DataFrame, id_col: str = "conv_id") -> DataFrame:
 
     def summarise(batches):
         def summaries():
-            for conversation, rows in itertools.groupby(_rows(batches), itemgetter(0)):
+            for conversation, rows in itertools.groupby(rows_of(batches), itemgetter(0)):
                 found, audit, digest, separator, first, last, known = dict.fromkeys(counts, 0), [], hashlib.sha256(), "", None, None, 0
                 for _, turn, edit, role, text, fault, misplaced in rows:
                     if turn is not None and turn != last:
@@ -241,7 +230,7 @@ def summarise_repairs(edits: DataFrame, id_col: str = "conv_id") -> DataFrame:
                 yield conversation, *found.values(), "".join(audit), digest.hexdigest()
 
         schema = pa.schema([(id_col, to_arrow_type(id_type)), *[(c, pa.int64()) for c in counts], ("audit", pa.string()), ("repaired_sha256", pa.string())])
-        yield from _batches(summaries(), schema)
+        yield from batches_of(summaries(), schema)
 
     rows = edits.repartition(id_col).sortWithinPartitions(id_col, "place", "part")
     columns = [id_col, "turn", "edit", "role", "text", "fault", "misplaced"]
