@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,6 +48,18 @@ def union_corpora(tweets: DataFrame, comments: DataFrame, reviews: DataFrame) ->
     return union.withColumn("valid", F.col("clean_text").isNotNull() & F.col("category").isNotNull())
 
 
+def labelled_texts(tweets: DataFrame, comments: DataFrame, reviews: DataFrame) -> DataFrame:
+    """All records of the sources as they are: source, source_key, text and label (its class, or
+    the stars of a review)."""
+    columns = {"tweet": (tweets, "tweet_id", "clean_text", "category"), "comment": (comments, "comment_id", "clean_comment", "category"),
+               "review": (reviews, "review_id", "text", "stars")}
+    parts = [
+        df.select(F.lit(source).alias("source"), F.col(key).cast("string").alias("source_key"), F.col(text).alias("text"), F.col(label).cast("double").alias("label"))
+        for source, (df, key, text, label) in columns.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def write_quarantine(union: DataFrame, path: str) -> None:
     """Write the rows that cannot be used (missing text or label) for later inspection."""
     union.where(~F.col("valid")).write.mode("overwrite").parquet(path)

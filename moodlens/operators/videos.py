@@ -151,6 +151,15 @@ def pending_descriptions(snapshots: DataFrame, captions: DataFrame) -> DataFrame
     )
 
 
+def due_for_model(snapshots: DataFrame, captions: DataFrame, model_name: str) -> DataFrame:
+    """Videos that other models have described, but not ``model_name``: the file of the newest
+    snapshot, and the latest successful description."""
+    current = captions.where(F.col("result").isNotNull() & (F.col("model_name") == model_name)).select("video_id").distinct()
+    old = latest_success(captions).select("video_id", "model_name", "object", "summary")
+    files = latest_snapshots(snapshots).select("video_id", "file_name")
+    return files.join(old, "video_id").join(current, "video_id", "left_anti")
+
+
 def unpack_result(captions: DataFrame) -> DataFrame:
     """The describer's struct lifted to columns by field name."""
     return captions.select(

@@ -156,17 +156,28 @@ def _attempts(spark: SparkSession, table: str) -> DataFrame:
         return spark.createDataFrame([], ATTEMPTS)
 
 
-def describe_videos(spark: SparkSession, root: str, describer, media_root: str = "",
+def _describe_in_parts(pending: DataFrame, load_describer: Callable, keep: Callable[[DataFrame, str, int], None],
+                       partitions: int | None, parts: int) -> None:
+    """Describe the ``pending`` videos in ``parts`` steps; ``keep`` saves what each found, given a run
+    of its own and the step's number, so a stop loses one step at most."""
+    from moodlens.operators.describe import describe_media
+
+    n = partitions or pending.sparkSession.sparkContext.defaultParallelism
+    for part in range(parts):
+        some = pending.where(F.pmod(F.xxhash64("video_id"), F.lit(parts)) == part)
+        keep(describe_media(some.repartition(n, "video_id"), load_describer), new_run(), part)
+
+
+def describe_videos(spark: SparkSession, root: str, load_describer: Callable, media_root: str = "",
                     table: str | None = None, partitions: int | None = None, parts: int = 8) -> DataFrame:
-    """Run ``describer`` on every video lacking a successful description and keep the results.
+    """Describe every video lacking a successful description and keep the results.
 
-    Attempts are saved in ``parts`` steps under ``table``, each in a folder of its own, so a
-    rerun after a stop only describes videos that still lack a success.
+    ``load_describer`` returns the describer and runs once per Python worker. Attempts are saved
+    in ``parts`` steps under ``table``, each in a folder of its own, so a rerun after a stop only
+    describes videos that still lack a success.
     Returns one row per video of ``root``: the metadata of its newest snapshot with its
     latest successful description if any, else its latest failure.
     """
-    from moodlens.operators.describe import describe_media
-
     table = table or input_path(spark, root, "described_videos")
     latest = V.latest_snapshots(_snapshots(spark, root)).select(
         "video_id", "webVideoUrl", "file_name",
@@ -175,18 +186,61 @@ def describe_videos(spark: SparkSession, root: str, describer, media_root: str =
     )
     done = _attempts(spark, table).where(F.col("error").isNull()).select("video_id").distinct()
     pending = materialize(latest.join(done, "video_id", "left_anti"), "pending-videos")
-    n = partitions or spark.sparkContext.defaultParallelism
-    for part in range(parts):
-        run = new_run()
-        some = pending.where(F.pmod(F.xxhash64("video_id"), F.lit(parts)) == part)
-        described = describe_media(some.repartition(n, "video_id"), describer).withColumn("run", F.lit(run))
-        described.select("video_id", "object", "summary", "error", "run").write.parquet(f"{table}/{run}")
+
+    def keep(described: DataFrame, run: str, part: int) -> None:
+        described.select("video_id", "object", "summary", "error", F.lit(run).alias("run")).write.parquet(f"{table}/{run}")
+
+    _describe_in_parts(pending, load_describer, keep, partitions, parts)
     best = _attempts(spark, table).groupBy("video_id").agg(
         F.max(F.struct(F.col("error").isNull().alias("ok"), "run", "object", "summary", "error")).alias("best")
     )
     return latest.join(best, "video_id").select(latest["*"], "best.object", "best.summary", "best.error")
 
 
+def all_captions(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """The captions of ``root`` with those that ``redescribe_videos`` has added in ``table``."""
+    table = table or input_path(spark, root, "new_captions")
+    captions = _captions(spark, root)
+    try:
+        return captions.unionByName(spark.read.schema(captions.schema).parquet(f"{table}/*"))
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return captions
+
+
+def redescribe_videos(spark: SparkSession, root: str, load_describer: Callable, model_name: str, media_root: str = "",
+                      table: str | None = None, partitions: int | None = None, parts: int = 8) -> DataFrame:
+    """Describe again, by the model ``model_name``, all videos that only other models have described.
+
+    ``load_describer`` returns the describer and runs once per Python worker. Successes and
+    failures are added as captions in ``table`` (see ``all_captions``), in ``parts`` steps; a rerun
+    leaves out what has succeeded, whether the last run ended or was stopped.
+    Returns a row per video that was due: whether it was ``redescribed``, and its description, the
+    new one or else the latest old one.
+    """
+    table = table or input_path(spark, root, "new_captions")
+    captions = all_captions(spark, root, table)
+    due = V.due_for_model(_snapshots(spark, root), captions, model_name)
+    due = materialize(due.withColumn("media_path", V.media_path(F.col("file_name"), media_root)), "due-videos")
+    last_id = captions.agg(F.max("caption_id")).first()[0] or 0
+
+    def keep(described: DataFrame, run: str, part: int) -> None:
+        result = F.when(F.col("error").isNull(), F.struct("object", "summary"))
+        new = described.select(
+            "video_id", "file_name", F.lit(model_name).alias("model_name"), F.current_timestamp().alias("described_at"), result.alias("result"), "error")
+        new_id = F.monotonically_increasing_id() * parts + (last_id + 1 + part)
+        new.withColumn("caption_id", new_id).write.parquet(f"{table}/{run}")
+
+    _describe_in_parts(due.select("video_id", "file_name", "media_path"), load_describer, keep, partitions, parts)
+    added = all_captions(spark, root, table).where((F.col("caption_id") > last_id) & F.col("result").isNotNull())
+    new = V.latest_success(added).select("video_id", F.col("object").alias("new_object"), F.col("summary").alias("new_summary"), F.lit(True).alias("ok"))
+    chosen = lambda new, old: F.when(F.col("ok"), new).otherwise(F.col(old)).alias(old)
+    return due.join(new, "video_id", "left").select(
+        "video_id", "media_path", F.coalesce("ok", F.lit(False)).alias("redescribed"), chosen(F.lit(model_name), "model_name"),
+        chosen(F.col("new_object"), "object"), chosen(F.col("new_summary"), "summary"))
+
+
 def prepare_described_videos(spark: SparkSession, root: str, described: DataFrame) -> DataFrame:
     ok = described.where(F.col("error").isNull())
     return V.prepare_described(ok, cleaner_for(spark, root))

@@ -25,14 +25,14 @@ def _videos(spark, root, rows):
 
 
 def _describer(seen=None):
-    """Describes any path, and leaves a file named like it in ``seen``."""
+    """Loads a describer of any path, which leaves a file named like it in ``seen``."""
 
     def describe_path(path):
         if seen:
             open(f"{seen}/{path}", "w").close()
         return {"object": f"The video {path}", "summary": "In the video, a dog runs."}
 
-    return describe_path
+    return lambda: describe_path
 
 
 def test_csv_keeps_texts(spark, tmp_path):
