@@ -11,6 +11,7 @@ from moodlens.functions import labels as L
 from moodlens.functions import text as T
 from moodlens.operators.cleaning import TextCleaner
 from moodlens.operators.ranking import global_rank
+from moodlens.session import materialize
 
 SOURCES = ("tweet", "comment", "review")
 
@@ -176,6 +177,23 @@ def vocabulary(corpus: DataFrame) -> DataFrame:
     return global_rank(counts, [F.col("n_occurrences").desc(), F.col("token").asc()], "rank")
 
 
+def distinctive_terms(corpus: DataFrame) -> DataFrame:
+    """How much more often each token occurs in rows of one class than in those of the others.
+
+    Rows are counted once per class and token; a null token counts the rows of the class, so the
+    corpus is read once. ``lift`` compares the shares of rows with the token, both smoothed by one
+    row with and one without it; above 1 the token is typical of the class.
+    """
+    tokens = F.array_append(F.array_distinct(T.split_clean("clean")), F.lit(None).cast("string"))
+    counts = materialize(
+        corpus.select("category", F.explode(tokens).alias("token")).groupBy("category", "token").agg(F.count("*").alias("n_class")), "class-terms")
+    of_all = lambda keys: F.sum("n_class").over(Window.partitionBy(keys)) - F.col("n_class")
+    sizes = counts.where("token is null").select("category", F.col("n_class").alias("_in"), of_all([]).alias("_out"))
+    terms = counts.where("token is not null").withColumn("n_other", of_all(["token"])).join(F.broadcast(sizes), "category")
+    lift = ((F.col("n_class") + 1) / (F.col("_in") + 2)) / ((F.col("n_other") + 1) / (F.col("_out") + 2))
+    return terms.select("category", "token", "n_class", "n_other", lift.alias("lift"))
+
+
 def split_bucket(clean):
     """Deterministic bucket in [0, 10000) from the cleaned text and the seed."""
     digest = F.md5(F.concat(F.lit(f"{SPLIT_SEED}:"), clean))

@@ -174,6 +174,11 @@ def corpus_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     return C.vocabulary(corpus(spark, root))
 
 
+def class_distinctive_terms(spark: SparkSession, root: str) -> DataFrame:
+    """The words that set each sentiment class apart, to explain what classifiers can learn."""
+    return C.distinctive_terms(corpus(spark, root))
+
+
 def review_polarity_by_business(spark: SparkSession, root: str) -> DataFrame:
     """Reviews per business by star polarity; the hottest business is merged map-side."""
     r = _reviews(spark, root).select("business_id", L.stars_to_polarity(F.col("stars")).alias("p"))

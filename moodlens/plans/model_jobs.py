@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -192,16 +193,18 @@ def predict_sentiment(spark: SparkSession, root: str, model_name: str | None = N
     )
 
 
+def _test_predictions(spark: SparkSession, manifest: DataFrame) -> list[DataFrame]:
+    """Predictions of every saved classifier for the stored test split."""
+    test = spark.read.parquet(_part(manifest, "features")).where(F.col("split") == "test")
+    models = manifest.select("model_name", "path").collect()
+    return [MD.predict(MD.load_classifier(r.path), test).withColumn("model_name", F.lit(r.model_name)) for r in models]
+
+
 def evaluate_models(spark: SparkSession, root: str) -> DataFrame:
     """Metrics per saved classifier on the stored test split, written as JSON records."""
     manifest = ensure_trained(spark, root)
-    test = spark.read.parquet(_part(manifest, "features")).where(F.col("split") == "test")
     names = _names(spark.read.parquet(_part(manifest, "label_index")))
-    cells = None
-    for r in manifest.select("model_name", "path").collect():
-        pred = MD.predict(MD.load_classifier(r.path), test).withColumn("model_name", F.lit(r.model_name))
-        c = M.cells(pred, "model_name")
-        cells = c if cells is None else cells.unionByName(c)
+    cells = reduce(DataFrame.unionByName, [M.cells(pred, "model_name") for pred in _test_predictions(spark, manifest)])
     report = M.report_from_cells(cells, names).withColumnRenamed("n", "n_test")
     report = report.join(F.broadcast(manifest.select("model_name", "layers")), "model_name")
     cols = ["model_name", "layers", "n_test", "confusion", "hamming_loss", "log_loss"] + [
@@ -213,17 +216,56 @@ def evaluate_models(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(out.schema).json(path)
 
 
-def score_prepared(spark: SparkSession, root: str, prepared: DataFrame, model_name: str | None = None) -> DataFrame:
-    """Sentiment of prepared videos from the saved word vectors and a saved classifier."""
-    manifest = ensure_trained(spark, root)
+def model_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted probability against accuracy by decile, per saved classifier."""
+    columns = ["model_name", "label", "prediction", "probability"]
+    every = [pred.select(*columns) for pred in _test_predictions(spark, ensure_trained(spark, root))]
+    return M.calibration(reduce(DataFrame.unionByName, every))
+
+
+def score_text(spark: SparkSession, manifest: DataFrame, df: DataFrame, text_col: str, model_name: str | None = None) -> DataFrame:
+    """Add ``prediction``, ``probability`` and ``sentiment`` of a cleaned text column.
+
+    Word vectors, label index and classifier (the best one unless named) all come from the
+    training run of ``manifest``. Null texts are scored like texts without a known word.
+    """
     best = _best_model(manifest, model_name)
     w2v = MD.load_word_vectors(_part(manifest, "word_vectors"))
     index = spark.read.parquet(_part(manifest, "label_index"))
-    embedded = MD.embed(prepared.withColumn("_tokens", T.split_clean("clean")), w2v, "_tokens", "features")
+    tokens = F.coalesce(T.split_clean(text_col), F.array().cast("array<string>"))
+    embedded = MD.embed(df.withColumn("_tokens", tokens), w2v, "_tokens", "features")
     pred = MD.predict(MD.load_classifier(best.path), embedded)
     return EG.decode_with_index(pred, index)
 
 
+def score_prepared(spark: SparkSession, root: str, prepared: DataFrame, model_name: str | None = None) -> DataFrame:
+    """Sentiment of prepared videos from the saved word vectors and a saved classifier."""
+    return score_text(spark, ensure_trained(spark, root), prepared, "clean", model_name)
+
+
+def first_network(manifest: DataFrame) -> str | None:
+    """Name of the saved classifier with the first layer set."""
+    layers = F.array(*[F.lit(n) for n in MD.LAYER_SETS[0]])
+    model = manifest.where(F.col("layers") == layers).first()
+    return model.model_name if model else None
+
+
+def validate_video_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Sentiment of each human summary and of the generated one of the same video, by the first
+    network; the share of summaries where they agree is written as a JSON record."""
+    manifest = ensure_trained(spark, root)
+    scored = video_jobs.cleaned_summaries(spark, root).select("annotation_id", "human_clean", "summary_clean")
+    for text, name in (("human_clean", "human_sentiment"), ("summary_clean", "generated_sentiment")):
+        found = score_text(spark, manifest, scored, text, first_network(manifest))
+        scored = found.select(*scored.columns, F.when(F.col(text).isNotNull(), F.col("sentiment")).alias(name))
+    path = run_path(spark, root, "video_sentiment_validation")
+    write_table(scored.withColumn("agree", F.col("human_sentiment") == F.col("generated_sentiment")), path)
+    out = spark.read.parquet(path)
+    share = out.agg(F.count("agree").alias("n_compared"), F.avg(F.col("agree").cast("int")).alias("share_agreeing"))
+    write_json(share, f"{path}-share")
+    return out
+
+
 def score_videos(spark: SparkSession, root: str, model_name: str | None = None) -> DataFrame:
     prepared = video_jobs.prepared_videos(spark, root)
     scored = score_prepared(spark, root, prepared, model_name).select(
@@ -236,9 +278,7 @@ def score_videos(spark: SparkSession, root: str, model_name: str | None = None)
 
 def scored_video_drift(spark: SparkSession, root: str) -> DataFrame:
     """Share of videos per predicted sentiment and month of upload, by the first network."""
-    layers = F.array(*[F.lit(n) for n in MD.LAYER_SETS[0]])
-    model = ensure_trained(spark, root).where(F.col("layers") == layers).first()
-    scored = score_videos(spark, root, model.model_name if model else None)
+    scored = score_videos(spark, root, first_network(ensure_trained(spark, root)))
     # Days since 1970 are counted in UTC, whatever the session's time zone is.
     day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("createTime") / 86_400).cast("int"))
     uploads = V.latest_snapshots(read_table(spark, root, "short_videos")).select("video_id", F.trunc(day, "month").alias("month"))

@@ -116,6 +116,11 @@ def attach_generated_summaries(spark: SparkSession, root: str) -> DataFrame:
     return _attached(spark, root)
 
 
+def cleaned_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """Each human summary with the generated one of the same video, both cleaned."""
+    return S.clean_both(_attached(spark, root), cleaner_for(spark, root))
+
+
 def _validated(spark: SparkSession, root: str) -> DataFrame:
     return S.validate(_attached(spark, root), cleaner_for(spark, root), read_table(spark, root, "pretrained_vectors"))
 
@@ -142,6 +147,27 @@ def summary_similarity_by_annotator(spark: SparkSession, root: str) -> DataFrame
     return S.similarity_by_annotator(_validated(spark, root))
 
 
+def _resolved(spark: SparkSession, root: str) -> DataFrame:
+    return S.resolve_urls(read_table(spark, root, "summary_annotations"), _snapshots(spark, root))
+
+
+def resolve_annotation_urls(spark: SparkSession, root: str) -> DataFrame:
+    """The video behind each human summary, also where its URL was mistyped."""
+    return _resolved(spark, root).select("annotation_id", "webVideoUrl", "video_id", "n_candidates", "match")
+
+
+def annotator_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How similar two people's summaries of one video are, as the yardstick for generated ones."""
+    return S.agreement(_resolved(spark, root), cleaner_for(spark, root), read_table(spark, root, "pretrained_vectors"))
+
+
+def describer_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Failures of each describer model and its similarity to human summaries, by video length."""
+    return S.describer_quality(
+        _snapshots(spark, root), _captions(spark, root), read_table(spark, root, "summary_annotations"),
+        cleaner_for(spark, root), read_table(spark, root, "pretrained_vectors"))
+
+
 # ---- describing videos with a caller-supplied model --------------------------------
 
 ATTEMPTS = "video_id bigint, object string, summary string, error string, run string"
@@ -314,6 +340,25 @@ SELECT a.annotation_id, a.webVideoUrl, a.annotator, a.summary_from_human, g.vide
 FROM summary_annotations a LEFT JOIN gen g ON a.webVideoUrl = g.webVideoUrl
 """
 
+RESOLVE_ANNOTATION_URLS_SQL = """
+WITH forms AS (
+  SELECT url, rtrim(regexp_replace(trim(url, e' \\t\\r\\n'), '[?#].*$', '', 's'), '/') AS bare
+  FROM (SELECT webVideoUrl AS url FROM short_videos UNION SELECT webVideoUrl FROM summary_annotations) WHERE url IS NOT NULL
+),
+normal AS (
+  SELECT url, lower(regexp_extract(bare, '^(.*?://[^/]*)', 1)) || substr(bare, length(regexp_extract(bare, '^(.*?://[^/]*)', 1)) + 1) AS form
+  FROM forms WHERE bare <> ''
+),
+candidates AS (
+  SELECT n.form, count(DISTINCT v.video_id)::BIGINT AS n, min(v.video_id) AS video_id
+  FROM short_videos v JOIN normal n ON n.url = v.webVideoUrl GROUP BY n.form
+)
+SELECT a.annotation_id, a.webVideoUrl, CASE WHEN c.n = 1 THEN c.video_id END AS video_id, coalesce(c.n, 0)::BIGINT AS n_candidates,
+       CASE WHEN c.n IS NULL THEN 'none' WHEN c.n > 1 THEN 'ambiguous'
+            WHEN a.webVideoUrl IN (SELECT webVideoUrl FROM short_videos WHERE webVideoUrl IS NOT NULL) THEN 'exact' ELSE 'repaired' END AS match
+FROM summary_annotations a LEFT JOIN normal n ON n.url = a.webVideoUrl LEFT JOIN candidates c ON c.form = n.form
+"""
+
 SUMMARY_MATCH_COVERAGE_SQL = """
 WITH att AS (""" + ATTACH_GENERATED_SUMMARIES_SQL + """)
 SELECT annotator, count(DISTINCT annotation_id)::BIGINT AS n_annotations,

@@ -26,6 +26,7 @@ CASES = [
     ("strip_caption_phrases", video_jobs.strip_caption_phrases, video_jobs.STRIP_CAPTION_PHRASES_SQL, ["caption_id"]),
     ("attach_generated_summaries", video_jobs.attach_generated_summaries,
      video_jobs.ATTACH_GENERATED_SUMMARIES_SQL, ["annotation_id", "video_id"]),
+    ("resolve_annotation_urls", video_jobs.resolve_annotation_urls, video_jobs.RESOLVE_ANNOTATION_URLS_SQL, ["annotation_id"]),
     ("summary_match_coverage", video_jobs.summary_match_coverage, video_jobs.SUMMARY_MATCH_COVERAGE_SQL,
      ["annotator"]),
 ]
