@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
 from pyspark.ml.feature import Word2Vec, Word2VecModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Settings of the published runs.
@@ -21,11 +21,30 @@ MLP_MAX_ITER = 1000
 LAYER_SETS = ((100, 200, 3), (100, 200, 200, 3), (100, 200, 200, 200, 3))
 
 
+def min_count_for(tokens: DataFrame, vocabulary_size: int, tokens_col: str = "tokens") -> int:
+    """The lowest count that at most ``vocabulary_size`` words reach.
+
+    Only the number of words per count is ordered in one task; there are few different counts.
+    """
+    words = tokens.select(F.explode(tokens_col).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    reached = words.groupBy("n").agg(F.count("*").alias("words")).select("n", F.sum("words").over(Window.orderBy(F.desc("n"))).alias("words"))
+    ends = reached.agg(F.max(F.when(F.col("words") > vocabulary_size, F.col("n")))).first()[0]
+    return 1 if ends is None else ends + 1
+
+
 def fit_word_vectors(tokens: DataFrame, tokens_col: str = "tokens", size: int = VECTOR_SIZE,
                      window: int = WINDOW, min_count: int = MIN_COUNT, max_iter: int = W2V_ITERATIONS,
-                     seed: int = SEED, rows_per_partition: int = ROWS_PER_PARTITION) -> Word2VecModel:
-    """Skip-gram embeddings, trained in a task for every ``rows_per_partition`` texts."""
+                     seed: int = SEED, rows_per_partition: int = ROWS_PER_PARTITION,
+                     vocabulary_size: int | None = None) -> Word2VecModel:
+    """Skip-gram embeddings, trained in a task for every ``rows_per_partition`` texts.
+
+    MLlib gathers the words of at least ``min_count`` occurrences on Spark's driver. By default
+    these are all; for a large corpus give ``vocabulary_size``, and the rarest are left out until
+    no more than that many remain.
+    """
     num_partitions = -(-tokens.count() // rows_per_partition) or 1
+    if vocabulary_size is not None:
+        min_count = max(min_count, min_count_for(tokens, vocabulary_size, tokens_col))
     w2v = Word2Vec(
         vectorSize=size, windowSize=window, minCount=min_count, maxIter=max_iter, seed=seed,
         numPartitions=num_partitions, inputCol=tokens_col, outputCol="_w2v",

@@ -69,19 +69,22 @@ def _split_corpus(spark: SparkSession, root: str, run: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _fit_vectors(run: str, split: DataFrame):
+def _fit_vectors(run: str, split: DataFrame, vocabulary_size: int | None):
     train_tokens = split.where(F.col("split") == "train").select(T.split_clean("clean").alias("tokens"))
-    model = MD.fit_word_vectors(train_tokens)
+    model = MD.fit_word_vectors(train_tokens, vocabulary_size=vocabulary_size)
     model.write().save(f"{run}/word_vectors")
     return model
 
 
-def _write_features(spark: SparkSession, root: str, run: str) -> DataFrame:
+def _write_features(spark: SparkSession, root: str, run: str, vocabulary_size: int | None) -> DataFrame:
     """Split, word vectors, label index and feature table of one run."""
     split = _split_corpus(spark, root, run)
-    w2v = _fit_vectors(run, split)
+    w2v = _fit_vectors(run, split, vocabulary_size)
     write_table(C.label_index(split.where(F.col("split") == "train")), f"{run}/label_index")
     index = spark.read.parquet(f"{run}/label_index")
+    unseen = split.select("category").distinct().join(index, "category", "left_anti").collect()
+    if unseen:
+        raise ValueError(f"no training rows of class {', '.join(str(r.category) for r in unseen)}")
     embedded = MD.embed(split.withColumn("_tokens", T.split_clean("clean")), w2v, "_tokens", "_vec")
     labelled = embedded.join(F.broadcast(index.select("category", "label")), "category")
     features = labelled.select("clean_text", "category", vector_to_array("_vec").alias("features"), "label", "split")
@@ -89,21 +92,25 @@ def _write_features(spark: SparkSession, root: str, run: str) -> DataFrame:
     return spark.read.parquet(f"{run}/features")
 
 
-def write_feature_table(spark: SparkSession, root: str) -> DataFrame:
-    return _write_features(spark, root, run_path(spark, root, "models"))
+def write_feature_table(spark: SparkSession, root: str, vocabulary_size: int | None = None) -> DataFrame:
+    return _write_features(spark, root, run_path(spark, root, "models"), vocabulary_size)
 
 
-def fit_word_vectors(spark: SparkSession, root: str) -> DataFrame:
+def fit_word_vectors(spark: SparkSession, root: str, vocabulary_size: int | None = None) -> DataFrame:
+    """Vectors of the training words, of all of them or of at most the ``vocabulary_size`` most frequent."""
     run = run_path(spark, root, "models")
-    return MD.vector_table(_fit_vectors(run, _split_corpus(spark, root, run)))
+    return MD.vector_table(_fit_vectors(run, _split_corpus(spark, root, run), vocabulary_size))
 
 
 def train_sentiment_models(spark: SparkSession, root: str,
                            layer_sets: Sequence[Sequence[int]] = MD.LAYER_SETS,
-                           max_iter: int = MD.MLP_MAX_ITER) -> DataFrame:
-    """Embed, split, index, train one classifier per layer set, save all artifacts."""
+                           max_iter: int = MD.MLP_MAX_ITER, vocabulary_size: int | None = None) -> DataFrame:
+    """Embed, split, index, train one classifier per layer set, save all artifacts.
+
+    Give ``vocabulary_size`` for a large corpus, as the word vectors pass through Spark's driver.
+    """
     run = run_path(spark, root, "models")
-    features = _write_features(spark, root, run)
+    features = _write_features(spark, root, run, vocabulary_size)
     train = features.where(F.col("split") == "train")
     test = features.where(F.col("split") == "test")
     counts = features.groupBy().agg(
