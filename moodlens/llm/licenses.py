@@ -7,7 +7,10 @@ the notice with bounded errors.
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections.abc import Iterable
 from functools import lru_cache
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -79,14 +82,27 @@ def is_told(text: str, start: int, end: int, wanted: Notice) -> bool:
 
 
 def without_overlaps(found: list[tuple]) -> list[tuple]:
-    """Of overlapping (errors, start, end, ...) those with the fewest errors, then the longest."""
-    kept = []
+    """Of overlapping (errors, start, end, ...) those with the fewest errors, then the longest; in
+    order of their start."""
+    kept: list[tuple] = []
     for x in sorted(found, key=lambda x: (x[0], x[1] - x[2], *x[1:])):
-        if all(x[2] <= k[1] or x[1] >= k[2] for k in kept):
-            kept.append(x)
+        # Those kept don't overlap, so only the neighbours of a new one can.
+        at = bisect_left(kept, x[1], key=itemgetter(1))
+        if (at == 0 or kept[at - 1][2] <= x[1]) and (at == len(kept) or x[2] <= kept[at][1]):
+            kept.insert(at, x)
     return kept
 
 
+def spaces_before(text: str, places: Iterable[int]) -> dict[int, int]:
+    """How many spaces ``text`` has before each place."""
+    counts, done, n = {}, 0, 0
+    for at in sorted(places):
+        n += text.count(" ", done, at)
+        counts[at] = n
+        done = at
+    return counts
+
+
 def near_matches(text: str, wanted: Notice) -> set[tuple[int, int, int]]:
     """Errors, start and end of the notice wherever it stands in ``text``."""
     found, windows = set(), set()
@@ -102,13 +118,17 @@ def near_matches(text: str, wanted: Notice) -> set[tuple[int, int, int]]:
 def scan(text: bytes, phrases: dict[str, str], notices: list[Notice]) -> dict:
     words = text.lower().translate(_WORDS_ONLY).split()
     joined = b" ".join([b"", *words, b""]).decode("utf-8", "replace")
-    exact = [{"label": label, "word": joined.count(" ", 0, at)} for phrase, label in phrases.items() for at in places(joined, f" {phrase} ")]
-    near = []
-    for errors, start, end, label, length in without_overlaps([(*x, wanted.label, len(wanted.text)) for wanted in notices for x in near_matches(joined, wanted)]):
-        while joined[start] == " ":
-            start += 1
-        near.append({"label": label, "word": joined.count(" ", 0, start) - 1, "errors": errors, "score": 1 - errors / length, "text": joined[start:end].strip()})
-    return {"n_words": len(words), "phrases": sorted(exact, key=lambda x: (x["word"], x["label"])), "notices": sorted(near, key=lambda x: (x["word"], x["label"]))}
+    exact = [(at, label) for phrase, label in phrases.items() for at in places(joined, f" {phrase} ")]
+    near = without_overlaps([(*x, wanted.label, len(wanted.text)) for wanted in notices for x in near_matches(joined, wanted)])
+    near = [(errors, start + (joined[start] == " "), end, label, length) for errors, start, end, label, length in near]
+    spaces = spaces_before(joined, [at for at, _ in exact] + [start for _, start, *_ in near])
+    phrases_found = [{"label": label, "word": spaces[at]} for at, label in exact]
+    notices_found = [
+        {"label": label, "word": spaces[start] - 1, "errors": errors, "score": 1 - errors / length, "text": joined[start:end].strip()}
+        for errors, start, end, label, length in near
+    ]
+    order = itemgetter("word", "label")
+    return {"n_words": len(words), "phrases": sorted(phrases_found, key=order), "notices": sorted(notices_found, key=order)}
 
 
 def find_licenses(docs: DataFrame, text_col: str = "text", phrases: dict[str, str] | None = None, notices: dict[str, tuple[str, ...]] | None = None) -> DataFrame:

@@ -30,8 +30,10 @@ _GROUPED_PHONE = r"[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
 # Cards in their usual groups, wherever these start in a row of digits, and rows in any groups.
 _USUAL_CARD = r"(?<!\d)(?=(\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{13,19})(?!\d))"
 _ANY_CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
+# Java's matcher calls itself for each repeat of a group, and long texts would end its stack, unless
+# the group always has the same length or the repeat is possessive.
 PATTERNS = {
-    "email": r"(?<![\w.%+-])[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "email": r"(?<![\w.%+-])[\w.%+-]+@(?!\.)(?:(?!\.\.)[A-Za-z0-9.-])*\.[A-Za-z]{2,}",
     "phone": rf"\+\d{{1,3}}{_GROUPED_PHONE}(?!\d)",
     "international": rf"\+[1-9](?:(?:[ ./-]?\(|\)[ ./-]?|{_GAP}(?=\d\d|\d[ ./-]\d\d))?\d){{6,14}}(?!\d)",
     "ip": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
@@ -40,8 +42,8 @@ PATTERNS = {
     "trunk": rf"{_ALONE}\(?0[1-9](?:(?:\){_GAP}|\)|{_GAP}(?=\d\d))?\d){{7,10}}(?!\d)",
     "american": rf"{_ALONE}(?:1[ .-])?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])\d{{3}}[ .-]\d{{4}}(?!\d|[ -]\d{{3}})",
     "spanish": rf"{_ALONE}(?:[6-9]\d\d(?: \d\d){{3}}|9\d \d{{3}} \d\d \d\d|[6-9]\d\d-\d{{3}}-\d{{3}})(?![ -]?\d)",
-    # Cards are looked for inside; the bound keeps the matcher's stack small.
-    "card": rf"(?<![\d.])\d(?:(?:[ -](?!{_DATE}))?\d){{12,99}}(?!\d)",
+    # Cards are looked for inside.
+    "card": rf"(?<![\d.])\d(?:(?:[ -](?!{_DATE}))?\d){{12,}}+",
 }
 # All but mail addresses start with one of a few signs, which is quick to see.
 ANY = rf"{PATTERNS['email']}|(?=[+(\d])(?:{'|'.join(p for kind, p in PATTERNS.items() if kind != 'email')})"
