@@ -1,9 +1,10 @@
 """Scores texts with a log-bilinear neural language model trained on the corpus itself.
 
-The model predicts a word's unit from the two words before it. The most frequent words are
-units of their own; the others share one per ending, and within it a word has its smoothed
-share of the corpus counts. Because scores are bilinear, the normaliser of every pair of
-context units comes from a few matrix products, and each word's probability is exact.
+The model predicts each word from the two before it, in two steps: its class, then the word
+within the class. Every word that is frequent enough has embeddings of its own, so the model
+grows with the corpus; the others share them by ending, and within an ending a word has its
+smoothed share of the corpus counts. Both steps are normalised exactly, by matrix products
+over many words at once.
 
 Training is noise-contrastive estimation in numpy. Every partition trains on all its
 documents, starting from the same parameters, and Spark averages the results.
@@ -23,15 +24,16 @@ from pyspark.sql import types as T
 from moodlens.llm.words import BETWEEN_BLANKS, find_words, hash_words, text_slices
 from moodlens.session import materialize
 
-# Units: the start of a text, frequent words, endings, and all other endings.
-N_WORDS, N_ENDINGS = 384, 126
-N_UNITS = N_WORDS + N_ENDINGS + 2
+# Words without embeddings of their own share those of the most frequent endings, or of all others.
+N_ENDINGS = 126
+# At least so many of the most frequent words are classes of their own.
+SINGLES = 384
 DIMENSIONS = 16
-BATCH, NOISE, STEP = 512, 64, 0.1
+BATCH, NOISE, NOISE_IN_CLASS, STEP = 512, 64, 8, 0.1
 # The corpus is trained on in this many parts, with the parameters averaged after each.
 ROUNDS = 3
-# Words with at least this share of all tokens are known to every task: 1 / SHARE at most.
-SHARE = 2e-6
+# Scores held at once while normalising.
+BLOCK = 1 << 21
 # Stands for the end of a text among the word hashes.
 END = np.uint64(0x5851F42D4C957F2D)
 
@@ -45,21 +47,43 @@ def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.insert(hash_words(words), words.first[1:], END), np.insert(ending, words.first[1:], 0), words.counts() + 1
 
 
+def least_count(total: int) -> float:
+    """Words with this count are known to every task and have embeddings of their own.
+
+    There are at most 5000 * total ** 0.25 of them: 0.5 million for 100 million tokens, and in
+    ordinary text, where most words are rare, about a tenth of that."""
+    return max(10.0, total**0.75 / 5000)
+
+
 @dataclass
 class Vocabulary:
-    """Counts of the common words, and the units: ``unit_of_word`` for words with a unit of
-    their own (else -1), ``unit_of_ending`` for the rest, and each unit's share."""
+    """The frequent words by hash, and the units that share embeddings.
+
+    Unit 0 is the start of a text. Then come the frequent words, class by class, and the
+    endings, each a class of its own."""
 
     hashes: np.ndarray
     counts: np.ndarray
     unit_of_word: np.ndarray
     unit_of_ending: np.ndarray
+    # Each unit's share of the tokens, and the first unit of each class, closed by their number.
     shares: np.ndarray
-    # log10 of each unit's smoothed total; zero for words with their own unit.
+    classes: np.ndarray
+    # log10 of each ending's smoothed total; zero for units of one word.
     totals: np.ndarray
 
+    def __post_init__(self):
+        self.class_of = np.repeat(np.arange(len(self.classes) - 1), np.diff(self.classes))
+        self.class_shares = np.add.reduceat(self.shares, self.classes[:-1])
+
+    @property
+    def first_ending(self) -> int:
+        return len(self.shares) - N_ENDINGS - 1
+
     def find(self, hashes: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Unit of each word, and its count (0 where the word isn't among the common ones)."""
+        """Unit of each word, and its count (0 where the word isn't among the frequent ones)."""
+        if not len(self.hashes):
+            return self.unit_of_ending[endings], np.zeros(len(hashes), np.int64)
         values, which = np.unique(hashes, return_inverse=True)
         at = np.searchsorted(self.hashes, values).clip(max=len(self.hashes) - 1)
         known = self.hashes[at] == values
@@ -69,73 +93,111 @@ class Vocabulary:
 
 @dataclass
 class Parameters:
-    """Context embeddings by distance, target embeddings and biases of all units."""
+    """Context embeddings of all units by distance, and targets of units and classes. The last
+    number of a target is its bias."""
 
     one: np.ndarray
     two: np.ndarray
-    target: np.ndarray
-    bias: np.ndarray
+    unit: np.ndarray
+    group: np.ndarray
 
     @classmethod
-    def start(cls, shares: np.ndarray) -> Parameters:
-        random = np.random.default_rng(0)
-        return cls(*(random.normal(0, 0.1, (N_UNITS, DIMENSIONS)).astype("f4") for _ in range(3)), np.log(shares).astype("f4"))
+    def start(cls, vocabulary: Vocabulary) -> Parameters:
+        random, n = np.random.default_rng(0), len(vocabulary.shares)
+        draw = lambda rows: random.normal(0, 0.1, (rows, DIMENSIONS)).astype("f4")
+        target = lambda shares: np.hstack([draw(len(shares)), np.log(shares)[:, None].astype("f4")])
+        return cls(draw(n), draw(n), target(vocabulary.shares), target(vocabulary.class_shares))
 
-    def table(self) -> np.ndarray:
-        return np.hstack([self.one, self.two, self.target, self.bias[:, None]])
+    def tables(self) -> list[np.ndarray]:
+        return [self.one, self.two, self.unit, self.group]
+
+    def joined(self) -> np.ndarray:
+        """All tables side by side. There are no more classes than units."""
+        padding = np.zeros((len(self.unit) - len(self.group), self.group.shape[1]), "f4")
+        return np.hstack([self.one, self.two, self.unit, np.vstack([self.group, padding])])
 
     @classmethod
-    def of_table(cls, table: np.ndarray) -> Parameters:
-        d = DIMENSIONS
-        return cls(table[:, :d].copy(), table[:, d : 2 * d].copy(), table[:, 2 * d : 3 * d].copy(), table[:, 3 * d].copy())
+    def of_joined(cls, table: np.ndarray, n_classes: int) -> Parameters:
+        one, two, unit, group = (x.copy() for x in np.split(table, np.cumsum([DIMENSIONS, DIMENSIONS, DIMENSIONS + 1]), axis=1))
+        return cls(one, two, unit, group[:n_classes].copy())
+
+    def predict(self, contexts: np.ndarray) -> np.ndarray:
+        """What is multiplied with targets: the sum of both context embeddings, and 1 for the bias."""
+        out = np.ones((contexts.shape[1], DIMENSIONS + 1), "f4")
+        np.add(self.one[contexts[0]], self.two[contexts[1]], out=out[:, :-1])
+        return out
+
 
+def _climb(values: np.ndarray, seen: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
+    """Add the steps to their rows, scaled by the squares ``seen`` so far. Rows may repeat."""
+    touched, which = np.unique(rows, return_inverse=True)
+    width = steps.shape[1]
+    total = np.bincount((which[:, None] * width + np.arange(width)).ravel(), steps.ravel(), len(touched) * width).reshape(-1, width)
+    seen[touched] += total * total
+    values[touched] += (STEP * total / np.sqrt(seen[touched] + 1e-6)).astype("f4")
 
-def _add_rows(to: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    d = to.shape[1]
-    to += np.bincount((rows[:, None] * d + np.arange(d)).ravel(), values.ravel(), to.size).reshape(to.shape)
 
+def _miss(scores: np.ndarray) -> np.ndarray:
+    """Probability that words with these scores are taken for noise."""
+    return 1 / (1 + np.exp(np.clip(scores, -30, 30)))
 
-def train(model: Parameters, contexts: np.ndarray, units: np.ndarray, shares: np.ndarray, state: list, random) -> None:
-    """One pass of noise-contrastive estimation: tell each word from words drawn by share.
 
-    A batch shares its noise words, so the scores are matrix products. Steps are scaled by
-    the gradients seen so far (``state``)."""
-    cumulative = np.cumsum(shares)
-    noise_log = np.log(NOISE * shares).astype("f4")
+def train(model: Parameters, contexts: np.ndarray, units: np.ndarray, vocabulary: Vocabulary, state: list, random) -> None:
+    """One pass of noise-contrastive estimation: tell each class from classes drawn by share, and
+    each word from words drawn by share within its class.
+
+    A batch shares its noise classes, so their scores are matrix products."""
+    shares, class_shares, bounds = vocabulary.shares, vocabulary.class_shares, vocabulary.classes
+    cumulative, class_cumulative = np.concatenate([[0], np.cumsum(shares)]), np.cumsum(class_shares)
+    class_noise = np.log(NOISE * class_shares).astype("f4")
+    noise_log = np.log(NOISE_IN_CLASS * shares / class_shares[vocabulary.class_of]).astype("f4")
+    several = np.diff(bounds) > 1
     for at in range(0, len(units), BATCH):
-        one, two, unit = contexts[0, at : at + BATCH], contexts[1, at : at + BATCH], units[at : at + BATCH]
-        noise = np.minimum(np.searchsorted(cumulative, random.random(NOISE) * cumulative[-1]), N_UNITS - 1)
-        predicted = model.one[one] + model.two[two]
-        true = np.einsum("ij,ij->i", predicted, model.target[unit]) + model.bias[unit] - noise_log[unit]
-        false = predicted @ model.target[noise].T + (model.bias[noise] - noise_log[noise])
-        miss = 1 / (1 + np.exp(np.clip(true, -30, 30)))
-        taken = -1 / (1 + np.exp(np.clip(-false, -30, 30)))
-        steps = [np.zeros_like(x) for x in (model.one, model.two, model.target)]
-        back = miss[:, None] * model.target[unit] + taken @ model.target[noise]
-        _add_rows(steps[0], one, back)
-        _add_rows(steps[1], two, back)
-        _add_rows(steps[2], unit, miss[:, None] * predicted)
-        _add_rows(steps[2], noise, taken.T @ predicted)
-        bias = np.bincount(unit, miss, N_UNITS) + np.bincount(noise, taken.sum(axis=0), N_UNITS)
-        for value, step, seen in zip((model.one, model.two, model.target, model.bias), [*steps, bias], state, strict=True):
-            seen += step * step
-            value += (STEP * step / np.sqrt(seen + 1e-6)).astype("f4")
-
-
-class Scorer:
-    """Exact log10 probabilities of units after any two others."""
-
-    def __init__(self, model: Parameters):
-        self.one, self.two = model.one @ model.target.T, model.two @ model.target.T + model.bias
-        # The start of a text is never predicted.
-        self.two[:, 0] = -np.inf
-        heights = np.exp(self.one - self.one.max(axis=1, keepdims=True)), np.exp(self.two - self.two[:, 1:].max(axis=1, keepdims=True))
-        peaks = self.one.max(axis=1)[:, None] + self.two[:, 1:].max(axis=1)[None, :]
-        self.normaliser = np.log(np.maximum(heights[0] @ heights[1].T, 1e-30)) + peaks
-
-    def log10(self, contexts: np.ndarray, units: np.ndarray) -> np.ndarray:
-        one, two = contexts
-        return (self.one[one, units] + self.two[two, units] - self.normaliser[one, two]) / np.log(10)
+        context, unit = contexts[:, at : at + BATCH], units[at : at + BATCH]
+        predicted, group = model.predict(context), vocabulary.class_of[unit]
+        noise = np.minimum(np.searchsorted(class_cumulative, random.random(NOISE) * class_cumulative[-1]), len(class_shares) - 1)
+        miss = _miss(np.einsum("ij,ij->i", predicted, model.group[group]) - class_noise[group])
+        taken = _miss(class_noise[noise] - predicted @ model.group[noise].T)
+        back = miss[:, None] * model.group[group] - taken @ model.group[noise]
+        group_steps = np.concatenate([miss[:, None] * predicted, -(taken.T @ predicted)])
+        inside = np.flatnonzero(several[group])
+        if len(inside):
+            own, low, high = unit[inside], bounds[group[inside]], bounds[group[inside] + 1]
+            drawn = cumulative[low][:, None] + random.random((len(inside), NOISE_IN_CLASS)) * (cumulative[high] - cumulative[low])[:, None]
+            others = np.clip(np.searchsorted(cumulative, drawn, "right") - 1, low[:, None], high[:, None] - 1)
+            here, targets = predicted[inside], model.unit[others]
+            own_miss = _miss(np.einsum("ij,ij->i", here, model.unit[own]) - noise_log[own])
+            own_taken = _miss(noise_log[others] - np.einsum("ij,ikj->ik", here, targets))
+            back[inside] += own_miss[:, None] * model.unit[own] - np.einsum("ik,ikj->ij", own_taken, targets)
+            steps = np.concatenate([own_miss[:, None] * here, (-own_taken[:, :, None] * here[:, None, :]).reshape(-1, here.shape[1])])
+            _climb(model.unit, state[2], np.concatenate([own, others.ravel()]), steps)
+        _climb(model.one, state[0], context[0], back[:, :-1])
+        _climb(model.two, state[1], context[1], back[:, :-1])
+        _climb(model.group, state[3], np.concatenate([group, noise]), group_steps)
+
+
+def _log_total(predicted: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Log of the summed exponentials of each prediction's scores for all targets."""
+    out, size = np.empty(len(predicted), "f4"), max(1, BLOCK // len(targets))
+    for at in range(0, len(predicted), size):
+        scores = predicted[at : at + size] @ targets.T
+        peak = scores.max(axis=1)
+        scores -= peak[:, None]
+        out[at : at + size] = np.log(np.exp(scores, out=scores).sum(axis=1)) + peak
+    return out
+
+
+def log10_probabilities(model: Parameters, vocabulary: Vocabulary, contexts: np.ndarray, units: np.ndarray) -> np.ndarray:
+    """Exact log10 probability of each unit after its context. The start of a text is never predicted."""
+    predicted, group = model.predict(contexts), vocabulary.class_of[units]
+    out = np.einsum("ij,ij->i", predicted, model.group[group]) - _log_total(predicted, model.group[1:])
+    order = np.argsort(group, kind="stable")
+    ends = np.searchsorted(group[order], np.arange(len(vocabulary.classes)))
+    for k in np.flatnonzero((np.diff(vocabulary.classes) > 1) & (np.diff(ends) > 0)):
+        rows, members = order[ends[k] : ends[k + 1]], model.unit[vocabulary.classes[k] : vocabulary.classes[k + 1]]
+        here = predicted[rows]
+        out[rows] += np.einsum("ij,ij->i", here, model.unit[units[rows]]) - _log_total(here, members)
+    return out / np.log(10)
 
 
 def contexts_of(units: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -174,53 +236,74 @@ def count_words(training: DataFrame, text_col: str) -> DataFrame:
 
 
 def build_vocabulary(words: DataFrame, total: int) -> Vocabulary:
-    """Units and common words from the counts of all words."""
-    common = words.where(F.col("n") >= max(1.0, SHARE * total)).toArrow()
+    """Units, classes and frequent words from the counts of all words.
+
+    The most frequent words are classes of their own. The others lie in classes of about as many
+    words as there are classes, next to words with the same ending."""
+    frequent = F.col("n") >= least_count(total)
+    common = words.where(frequent).toArrow()
     order = np.argsort(common["word"].to_numpy().view(np.uint64))
-    hashes, counts = common["word"].to_numpy().view(np.uint64)[order], common["n"].to_numpy()[order]
-    own = np.lexsort((hashes, -counts))[:N_WORDS]
-    unit_of_word = np.full(len(hashes), -1)
-    unit_of_word[own] = np.arange(1, len(own) + 1)
-    listed = hashes[own].view(np.int64).tolist()
-    rest = words.where(~F.col("word").isin(listed)) if listed else words
-    endings = np.array([tuple(r) for r in rest.groupBy("ending").agg(F.sum("n"), F.count("*")).collect()], np.int64).reshape(-1, 3)
-    endings = endings[np.lexsort((endings[:, 0], -endings[:, 1]))]
-    unit_of_ending = np.full(1 << 16, N_UNITS - 1)
-    unit_of_ending[endings[:N_ENDINGS, 0]] = N_WORDS + 1 + np.arange(min(N_ENDINGS, len(endings)))
-    tokens_in, words_in = (np.bincount(unit_of_ending[endings[:, 0]], endings[:, k], N_UNITS) for k in (1, 2))
+    hashes, endings, counts = common["word"].to_numpy().view(np.uint64)[order], common["ending"].to_numpy()[order], common["n"].to_numpy()[order]
+    size = int(np.ceil(np.sqrt(len(hashes))))
+    by_count = np.lexsort((hashes, -counts))
+    singles, others = np.split(by_count, [max(SINGLES, 2 * size)])
+    others = others[np.lexsort((hashes[others], -counts[others], endings[others]))]
+    unit_of_word = np.empty(len(hashes), np.int64)
+    unit_of_word[np.concatenate([singles, others])] = np.arange(1, len(hashes) + 1)
+    first_ending = len(hashes) + 1
+    n_units = first_ending + N_ENDINGS + 1
+    classes = np.concatenate([np.arange(len(singles) + 1), np.arange(len(singles) + 1, first_ending, max(size, 1)), np.arange(first_ending, n_units + 1)])
+
+    rest = words.where(~frequent).groupBy("ending").agg(F.sum("n"), F.count("*")).collect()
+    rest = np.array([tuple(r) for r in rest], np.int64).reshape(-1, 3)
+    rest = rest[np.lexsort((rest[:, 0], -rest[:, 1]))]
+    unit_of_ending = np.full(1 << 16, n_units - 1)
+    unit_of_ending[rest[:N_ENDINGS, 0]] = first_ending + np.arange(min(N_ENDINGS, len(rest)))
+    tokens_in, words_in = (np.bincount(unit_of_ending[rest[:, 0]], rest[:, k], n_units) for k in (1, 2))
     sizes = tokens_in.copy()
-    sizes[unit_of_word[own]] += counts[own]
-    totals = np.where(np.arange(N_UNITS) > N_WORDS, np.log10(tokens_in + 0.5 * (words_in + 1)), 0.0)
-    return Vocabulary(hashes, counts, unit_of_word, unit_of_ending, (sizes + 0.5) / (sizes + 0.5).sum(), totals)
+    sizes[unit_of_word] += counts
+    totals = np.where(np.arange(n_units) >= first_ending, np.log10(tokens_in + 0.5 * (words_in + 1)), 0.0)
+    return Vocabulary(hashes, counts, unit_of_word, unit_of_ending, (sizes + 0.5) / (sizes + 0.5).sum(), classes, totals)
 
 
 def train_model(training: DataFrame, text_col: str, part: Column, vocabulary: Vocabulary) -> Parameters:
-    """Train on all texts, a part of them in each round, averaging the partitions' results."""
-    model = Parameters.start(vocabulary.shares)
-    width = 3 * DIMENSIONS + 1
-    columns = [f"p{k}" for k in range(width)]
-    schema = T.StructType([T.StructField("unit", T.IntegerType()), T.StructField("n", T.DoubleType())] + [T.StructField(c, T.FloatType()) for c in columns])
-    sent = training.sparkSession.sparkContext.broadcast(vocabulary)
+    """Train on all texts, a part of them in each round, averaging the partitions' results.
+
+    A partition returns the changes of those units that its texts or noise words touched, times
+    its tokens, and the number of tokens as unit -1."""
+    model, n_classes = Parameters.start(vocabulary), len(vocabulary.class_shares)
+    columns = [f"p{k}" for k in range(model.joined().shape[1])]
+    schema = T.StructType([T.StructField("unit", T.IntegerType())] + [T.StructField(c, T.DoubleType()) for c in columns])
+    context = training.sparkSession.sparkContext
+    sent = context.broadcast(vocabulary)
     for round_ in range(ROUNDS):
-        start = model.table()
+        start = context.broadcast(model.joined())
 
         def learn(batches, start=start, round_=round_):
-            vocabulary, own, n = sent.value, Parameters.of_table(start), 0
-            state = [np.full(x.shape, 1e-2) for x in (own.one, own.two, own.target, own.bias)]
+            vocabulary, own, n = sent.value, Parameters.of_joined(start.value, n_classes), 0
+            state = [np.full(x.shape, 1e-2, "f4") for x in own.tables()]
             random = np.random.default_rng([round_, TaskContext.get().partitionId()])
             for batch in batches:
                 for _, texts in text_slices(batch):
                     hashes, endings, counts = tokens(texts)
                     units, _ = vocabulary.find(hashes, endings)
-                    train(own, contexts_of(units, counts), units, vocabulary.shares, state, random)
+                    train(own, contexts_of(units, counts), units, vocabulary, state, random)
                     n += len(units)
             if n:
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(N_UNITS), pa.int32()), pa.array(np.full(N_UNITS, float(n)))] + [pa.array(c) for c in own.table().T], schema.names)
+                yield pa.RecordBatch.from_arrays([pa.array([-1], pa.int32())] + [pa.array([float(n)])] * len(columns), schema.names)
+                change = own.joined() - start.value
+                touched = np.flatnonzero(change.any(axis=1))
+                for at in range(0, len(touched), 10_000):
+                    some = touched[at : at + 10_000]
+                    yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32())] + [pa.array(c) for c in (change[some] * float(n)).T.astype(float)], schema.names)
 
         learned = _only_text(training.where(part == round_), text_col).mapInArrow(learn, schema)
-        mean = learned.groupBy("unit").agg(*[(F.sum(F.col(c) * F.col("n")) / F.sum("n")).alias(c) for c in columns]).orderBy("unit").collect()
-        if mean:
-            model = Parameters.of_table(np.array([r[1:] for r in mean], "f4"))
+        sums = learned.groupBy("unit").agg(*[F.sum(c).alias(c) for c in columns]).toArrow()
+        unit, changes = sums["unit"].to_numpy(), np.stack([sums[c].to_numpy() for c in columns], axis=1)
+        if len(unit):
+            table, moved = model.joined(), unit >= 0
+            table[unit[moved]] += changes[moved] / changes[~moved][0, 0]
+            model = Parameters.of_joined(table, n_classes)
     return model
 
 
@@ -239,29 +322,27 @@ def score_texts(docs: DataFrame, is_training: Column, part: Column, id_col: str
     training = docs.where(is_training)
     words = materialize(count_words(training, text_col), "word-counts")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    if not total:
-        words = materialize(docs.sparkSession.createDataFrame([(int(END.view(np.int64)), 0, 0)], "word bigint, ending int, n bigint"), "word-counts")
     vocabulary = build_vocabulary(words, total)
     model = train_model(training, text_col, part, vocabulary)
     base_total = np.log10(total + 0.5 * (distinct + 1))
     sent = docs.sparkSession.sparkContext.broadcast((vocabulary, model))
 
-    # Rows of documents have the sums over common words; rows of rare words follow them.
+    # Rows of documents have the sums over frequent words; rows of the other words follow them.
     schema = T.StructType([docs.schema[id_col]]).add("row", T.LongType()).add("word", T.LongType()).add("n", T.LongType()).add("n_known", T.LongType()).add("base_score", T.DoubleType()).add("score", T.DoubleType())
 
     def score(batches):
-        vocabulary, scorer = sent.value[0], Scorer(sent.value[1])
+        vocabulary, model = sent.value
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
             for part, texts in text_slices(batch):
                 hashes, endings, counts = tokens(texts)
                 units, seen = vocabulary.find(hashes, endings)
                 text = np.repeat(np.arange(len(texts)), counts)
-                known, shared = seen > 0, units > N_WORDS
+                known, shared = seen > 0, units >= vocabulary.first_ending
                 common = np.where(known, np.log10(seen + 0.5), 0)
                 by_text = lambda values: np.bincount(text, values, len(texts))
                 base = by_text(common) - counts * base_total
-                own = by_text(scorer.log10(contexts_of(units, counts), units) + np.where(shared, common - vocabulary.totals[units], 0))
+                own = by_text(log10_probabilities(model, vocabulary, contexts_of(units, counts), units) - np.where(shared, vocabulary.totals[units], 0))
                 rare, n = np.unique(np.stack([text[~known], hashes[~known].view(np.int64)]), axis=1, return_counts=True)
                 none, rows = [None] * len(texts), row + np.arange(len(texts))
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(rows), pa.array(none, pa.int64()), pa.array(counts), pa.array(by_text(known).astype(np.int64)), pa.array(base), pa.array(own)], schema.names)
@@ -271,7 +352,7 @@ def score_texts(docs: DataFrame, is_training: Column, part: Column, id_col: str
 
     scored = materialize(_only_text(docs, text_col, F.col(id_col)).mapInArrow(score, schema), "scores")
     rare = scored.where("word is not null").select("row", "word", "n")
-    counts = words.where(F.col("n") < max(1.0, SHARE * total)).select("word", F.col("n").alias("seen"))
+    counts = words.where(F.col("n") < least_count(total)).select("word", F.col("n").alias("seen"))
     met = rare.join(counts, "word", "left").withColumn("seen", F.coalesce("seen", F.lit(0)))
     more = met.groupBy("row").agg(F.sum(F.when(F.col("seen") > 0, F.col("n"))).alias("known"), F.sum(F.col("n") * F.log10(F.col("seen") + 0.5)).alias("log"))
     log = F.coalesce("log", F.lit(0.0))
