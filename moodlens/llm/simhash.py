@@ -25,11 +25,12 @@ from moodlens.session import materialize
 SHINGLE = 3
 MAX_BITS = 3
 SEED = 42
-# Fingerprints for each shard, and how many of them the tree is fitted on. The sample
-# bounds the tree to 2 ** MAX_DEPTH shards.
-SHARD_SIZE = 20_000
+# Small shards spread the work, but every level of the tree sends more fingerprints to both
+# sides. So past 2 ** SPREAD_DEPTH shards they first grow to FULL_SHARD fingerprints.
+SMALL_SHARD, FULL_SHARD = 20_000, 1_000_000
+SPREAD_DEPTH = 8
+# How many fingerprints of each shard the tree is fitted on.
 SAMPLE_PER_SHARD = 32
-MAX_DEPTH = 14
 # Below this many fingerprints all pairs are compared.
 LEAF = 1_500
 _LANES = np.uint64(0x0101010101010101)
@@ -124,10 +125,16 @@ def merge(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             roots[:] = up
 
 
+def tree_depth(n: int) -> int:
+    """Levels of the tree that deals ``n`` fingerprints to shards."""
+    levels = lambda size: max(0, int(np.ceil(np.log2(max(n, 1) / size))))
+    return max(min(SPREAD_DEPTH, levels(SMALL_SHARD)), levels(FULL_SHARD))
+
+
 def link_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links (print, root) that connect all of the distinct ``print`` within ``max_bits``."""
     n = prints.count()
-    depth = min(MAX_DEPTH, max(0, int(np.ceil(np.log2(max(n, 1) / SHARD_SIZE)))))
+    depth = tree_depth(n)
     wanted = SAMPLE_PER_SHARD << depth
     sample = prints.where(F.pmod(F.xxhash64("print"), F.lit(max(1, n // wanted))) == 0).limit(4 * wanted)
     tree = Tree(np.array([r["print"] for r in sample.collect()], np.int64).view(np.uint64), depth)
