@@ -29,11 +29,11 @@ N_ENDINGS = 126
 # At least so many of the most frequent words are classes of their own.
 SINGLES = 384
 DIMENSIONS = 16
-BATCH, NOISE, NOISE_IN_CLASS, STEP = 512, 64, 8, 0.1
+BATCH, NOISE, NOISE_IN_CLASS, STEP = 1024, 64, 2, 0.05
 # The corpus is trained on in this many parts, with the parameters averaged after each.
 ROUNDS = 3
 # Scores held at once while normalising.
-BLOCK = 1 << 21
+BLOCK = 1 << 17
 # Stands for the end of a text among the word hashes.
 END = np.uint64(0x5851F42D4C957F2D)
 
@@ -190,7 +190,9 @@ def _log_total(predicted: np.ndarray, targets: np.ndarray) -> np.ndarray:
 def log10_probabilities(model: Parameters, vocabulary: Vocabulary, contexts: np.ndarray, units: np.ndarray) -> np.ndarray:
     """Exact log10 probability of each unit after its context. The start of a text is never predicted."""
     predicted, group = model.predict(contexts), vocabulary.class_of[units]
-    out = np.einsum("ij,ij->i", predicted, model.group[group]) - _log_total(predicted, model.group[1:])
+    # Most contexts repeat, and their classes are normalised once.
+    _, first, which = np.unique(contexts[0] * len(model.unit) + contexts[1], return_index=True, return_inverse=True)
+    out = np.einsum("ij,ij->i", predicted, model.group[group]) - _log_total(predicted[first], model.group[1:])[which]
     order = np.argsort(group, kind="stable")
     ends = np.searchsorted(group[order], np.arange(len(vocabulary.classes)))
     for k in np.flatnonzero((np.diff(vocabulary.classes) > 1) & (np.diff(ends) > 0)):
