@@ -94,7 +94,8 @@ class Vocabulary:
 @dataclass
 class Parameters:
     """Context embeddings of all units by distance, and targets of units and classes. The last
-    number of a target is its bias."""
+    number of a target is its bias. That of a context embedding stays one half, so that two
+    of them add up to what a bias is multiplied with."""
 
     one: np.ndarray
     two: np.ndarray
@@ -104,9 +105,9 @@ class Parameters:
     @classmethod
     def start(cls, vocabulary: Vocabulary) -> Parameters:
         random, n = np.random.default_rng(0), len(vocabulary.shares)
-        draw = lambda rows: random.normal(0, 0.1, (rows, DIMENSIONS)).astype("f4")
-        target = lambda shares: np.hstack([draw(len(shares)), np.log(shares)[:, None].astype("f4")])
-        return cls(draw(n), draw(n), target(vocabulary.shares), target(vocabulary.class_shares))
+        draw = lambda last: np.hstack([random.normal(0, 0.1, (len(last), DIMENSIONS)), last[:, None]]).astype("f4")
+        half = np.full(n, 0.5)
+        return cls(draw(half), draw(half), draw(np.log(vocabulary.shares)), draw(np.log(vocabulary.class_shares)))
 
     def tables(self) -> list[np.ndarray]:
         return [self.one, self.two, self.unit, self.group]
@@ -118,23 +119,27 @@ class Parameters:
 
     @classmethod
     def of_joined(cls, table: np.ndarray, n_classes: int) -> Parameters:
-        one, two, unit, group = (x.copy() for x in np.split(table, np.cumsum([DIMENSIONS, DIMENSIONS, DIMENSIONS + 1]), axis=1))
+        one, two, unit, group = (x.copy() for x in np.split(table, 4, axis=1))
         return cls(one, two, unit, group[:n_classes].copy())
 
     def predict(self, contexts: np.ndarray) -> np.ndarray:
-        """What is multiplied with targets: the sum of both context embeddings, and 1 for the bias."""
-        out = np.ones((contexts.shape[1], DIMENSIONS + 1), "f4")
-        np.add(self.one[contexts[0]], self.two[contexts[1]], out=out[:, :-1])
-        return out
+        """What is multiplied with targets: the sum of both context embeddings."""
+        return self.one.take(contexts[0], axis=0) + self.two.take(contexts[1], axis=0)
 
 
 def _climb(values: np.ndarray, seen: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
     """Add the steps to their rows, scaled by the squares ``seen`` so far. Rows may repeat."""
-    touched, which = np.unique(rows, return_inverse=True)
-    width = steps.shape[1]
-    total = np.bincount((which[:, None] * width + np.arange(width)).ravel(), steps.ravel(), len(touched) * width).reshape(-1, width)
-    seen[touched] += total * total
-    values[touched] += (STEP * total / np.sqrt(seen[touched] + 1e-6)).astype("f4")
+    width, all_rows = values.shape[1], len(values) < 2 * len(rows)
+    touched, which = (np.arange(len(values)), rows) if all_rows else np.unique(rows, return_inverse=True)
+    places = (which * width + np.arange(width)[:, None]).ravel()
+    total = np.bincount(places, steps.T.ravel(), len(touched) * width).reshape(-1, width).astype("f4")
+    if all_rows:
+        seen += total * total
+        values += np.float32(STEP) * total / np.sqrt(seen)
+    else:
+        squares = seen.take(touched, axis=0) + total * total
+        seen[touched] = squares
+        values[touched] = values.take(touched, axis=0) + np.float32(STEP) * total / np.sqrt(squares)
 
 
 def _miss(scores: np.ndarray) -> np.ndarray:
@@ -156,34 +161,39 @@ def train(model: Parameters, contexts: np.ndarray, units: np.ndarray, vocabulary
         context, unit = contexts[:, at : at + BATCH], units[at : at + BATCH]
         predicted, group = model.predict(context), vocabulary.class_of[unit]
         noise = np.minimum(np.searchsorted(class_cumulative, random.random(NOISE) * class_cumulative[-1]), len(class_shares) - 1)
-        miss = _miss(np.einsum("ij,ij->i", predicted, model.group[group]) - class_noise[group])
-        taken = _miss(class_noise[noise] - predicted @ model.group[noise].T)
-        back = miss[:, None] * model.group[group] - taken @ model.group[noise]
+        target, noise_target = model.group.take(group, axis=0), model.group.take(noise, axis=0)
+        miss = _miss(np.einsum("ij,ij->i", predicted, target) - class_noise[group])
+        taken = _miss(class_noise[noise] - predicted @ noise_target.T)
+        back = miss[:, None] * target - taken @ noise_target
         group_steps = np.concatenate([miss[:, None] * predicted, -(taken.T @ predicted)])
         inside = np.flatnonzero(several[group])
         if len(inside):
             own, low, high = unit[inside], bounds[group[inside]], bounds[group[inside] + 1]
             drawn = cumulative[low][:, None] + random.random((len(inside), NOISE_IN_CLASS)) * (cumulative[high] - cumulative[low])[:, None]
             others = np.clip(np.searchsorted(cumulative, drawn, "right") - 1, low[:, None], high[:, None] - 1)
-            here, targets = predicted[inside], model.unit[others]
-            own_miss = _miss(np.einsum("ij,ij->i", here, model.unit[own]) - noise_log[own])
+            here, target, targets = predicted.take(inside, axis=0), model.unit.take(own, axis=0), model.unit.take(others, axis=0)
+            own_miss = _miss(np.einsum("ij,ij->i", here, target) - noise_log[own])
             own_taken = _miss(noise_log[others] - np.einsum("ij,ikj->ik", here, targets))
-            back[inside] += own_miss[:, None] * model.unit[own] - np.einsum("ik,ikj->ij", own_taken, targets)
+            back[inside] += own_miss[:, None] * target - np.einsum("ik,ikj->ij", own_taken, targets)
             steps = np.concatenate([own_miss[:, None] * here, (-own_taken[:, :, None] * here[:, None, :]).reshape(-1, here.shape[1])])
             _climb(model.unit, state[2], np.concatenate([own, others.ravel()]), steps)
-        _climb(model.one, state[0], context[0], back[:, :-1])
-        _climb(model.two, state[1], context[1], back[:, :-1])
+        back[:, -1] = 0
+        _climb(model.one, state[0], context[0], back)
+        _climb(model.two, state[1], context[1], back)
         _climb(model.group, state[3], np.concatenate([group, noise]), group_steps)
 
 
 def _log_total(predicted: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Log of the summed exponentials of each prediction's scores for all targets."""
-    out, size = np.empty(len(predicted), "f4"), max(1, BLOCK // len(targets))
+    out, size, ones = np.empty(len(predicted), "f4"), max(1, BLOCK // len(targets)), np.ones(len(targets), "f4")
     for at in range(0, len(predicted), size):
         scores = predicted[at : at + size] @ targets.T
-        peak = scores.max(axis=1)
-        scores -= peak[:, None]
-        out[at : at + size] = np.log(np.exp(scores, out=scores).sum(axis=1)) + peak
+        with np.errstate(over="ignore", divide="ignore"):
+            out[at : at + size] = np.log(np.exp(scores, out=scores) @ ones)
+    # Sums too large or small for their type are taken again, relative to the largest score.
+    for i in np.flatnonzero(~(np.abs(out) < 60)):
+        scores = targets @ predicted[i]
+        out[i] = np.log(np.exp(scores - scores.max()).sum()) + scores.max()
     return out
 
 
