@@ -1,5 +1,7 @@
 """Model invariants on a small separable corpus built here (made-up texts)."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,6 +38,16 @@ def test_classifier_learns_and_survives_reload(spark, features, tmp_path):
     assert [r.probability for r in pred.collect()] == [r.probability for r in again.collect()]
 
 
+def test_classifier_needs_few_passes(spark):
+    # Made-up points: the class is 1 where the first two numbers have one sign, with odd scales.
+    r = random.Random(3)
+    points = [[r.uniform(-1, 1), r.uniform(-1, 1), r.uniform(5, 5.01)] for _ in range(4000)]
+    rows = [([x * 1e-3, y * 50, z], float(x * y > 0)) for x, y, z in points]
+    known = spark.createDataFrame(rows, "features array<double>, label double")
+    model = MD.fit_classifier(known, [3, 20, 2], max_iter=30)
+    assert MD.accuracy_of(MD.predict(model, known)) > 0.95
+
+
 def test_model_name():
     assert MD.model_name([100, 200, 3], 0.5) == "mlp_layers100_200_3_ac_0.5"
 
