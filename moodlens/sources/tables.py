@@ -93,6 +93,9 @@ SCHEMAS: dict[str, T.StructType] = {
 # Tables whose rows describe engagement on videos; measures reported per sentiment.
 ENGAGEMENT_MEASURES = ("playCount", "commentCount", "diggCount", "shareCount")
 
+# Bytes of files that a stream takes in one micro-batch.
+BYTES_PER_TRIGGER = 1 << 30
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -103,12 +106,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int = 1,
+def stream_table(spark: SparkSession, folder: str, name: str, bytes_per_trigger: int = BYTES_PER_TRIGGER,
                  file_glob: str | None = None) -> DataFrame:
     """Stream the files of table ``name`` found in ``folder``, oldest first, with its schema.
 
     By default ``<name>.parquet`` is read, be it a file or a folder of part files; pass ``file_glob`` (for
-    example ``*.parquet``) when ``folder`` holds only that table's part files.
+    example ``*.parquet``) when ``folder`` holds only that table's part files. A micro-batch takes files
+    of up to ``bytes_per_trigger`` together, or a single larger one: each batch visits every partition
+    of the state, so one for each small file would cost more than its rows.
     """
     path = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
     files = path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -116,7 +121,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger:
         folder, file_glob = table_path(folder, name), "*.parquet"
     return (
         spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", bytes_per_trigger)
         .option("pathGlobFilter", file_glob or f"{name}.parquet")
         .parquet(folder)
     )

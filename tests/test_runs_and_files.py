@@ -98,6 +98,13 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, tmp_path):
     assert spark.table("streamed").count() == 2
 
 
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    root = _videos(spark, tmp_path / "s", [(k, 0, 5) for k in range(3)])  # in a file each
+    query = stream_table(spark, root, "short_videos").writeStream.format("memory").queryName("shared").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [3]
+
+
 def _captions(spark, root, rows):
     """Made-up attempts (caption_id, video_id, object; none when it failed) as a table of ``root``."""
     made = spark.createDataFrame(rows, "caption_id long, video_id long, object string").select(
