@@ -13,14 +13,16 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodlens.llm.words import ALPHANUMERIC, BETWEEN_BLANKS, find_words, hash_words, text_slices
 from moodlens.session import materialize
 
-# At most this many labelled documents are learned from, and this many telling words kept.
-MAX_LABELLED, MAX_FEATURES = 20_000, 1_000
+# At most this many telling words are kept.
+MAX_FEATURES = 1_000
 # A word counts if it is in so many toxic documents, this much rarer in others, and if chance
 # hardly explains that (the deviance from an even spread; 20 is about one word in 100,000).
 MIN_TOXIC, MIN_LIFT, MIN_DEVIANCE = 3, 5.0, 20.0
@@ -187,21 +189,20 @@ def telling(text: np.ndarray, hashes: np.ndarray, words: np.ndarray, n: int) ->
     return out
 
 
-def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 0.1, steps: int = 30) -> tuple[np.ndarray, float]:
-    """Weights and bias by Newton's method with an L2 penalty on the weights."""
-    x = np.hstack([features, np.ones((len(features), 1))]).astype(float)
-    w, ridge = np.zeros(x.shape[1]), np.diag(np.append(np.full(x.shape[1] - 1, penalty), 1e-3))
-    for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (labels - p) - ridge @ w)
-        w += step
-        if np.abs(step).max() < 1e-6:
-            break
-    return w[:-1], float(w[-1])
+def fit_logistic(examples: DataFrame, n_features: int, total: int, penalty: float = 0.1) -> tuple[np.ndarray, float]:
+    """Weights and bias of a logistic model with an L2 penalty on the weights.
+
+    ``examples`` has ``toxic``, ``has`` (the features that are there, ascending) and ``count``, which
+    add up to ``total``. The rows stay on the executors.
+    """
+    vector = F.udf(lambda has: Vectors.sparse(n_features, has, [1.0] * len(has)), VectorUDT())
+    data = examples.select(F.col("toxic").cast("double").alias("label"), vector("has").alias("features"), F.col("count").cast("double").alias("n"))
+    model = LogisticRegression(regParam=penalty / total, standardization=False, weightCol="n", maxIter=300, tol=1e-9).fit(data)
+    return model.coefficients.toArray(), model.intercept
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", max_labelled: int = MAX_LABELLED, max_features: int = MAX_FEATURES) -> Model:
-    """Learn from the labelled documents, at most ``max_labelled`` of them by hash of the id.
+def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", max_features: int = MAX_FEATURES) -> Model:
+    """Learn from all labelled documents.
 
     Of the words that tell toxic documents from others, the ``max_features`` with most evidence
     are weighed.
@@ -209,9 +210,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     Rows with a null label or id are passed over, and of an id's labels the largest counts.
     """
     known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("int").alias("toxic"))
-    some = known.orderBy(F.xxhash64("id"), "id").limit(max_labelled)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    rows = materialize(texts.join(F.broadcast(some), "id").select("text", "toxic"), "labelled-texts")
+    rows = materialize(texts.join(known, "id").select("text", "toxic"), "labelled-texts")
 
     def pairs(batches):
         for batch in batches:
@@ -254,11 +254,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
                 has = telling(*word_sets(texts, letters, lexicon, cache), features, len(texts))
                 yield pa.record_batch([part.column("toxic"), pa.array([np.flatnonzero(x).tolist() for x in has], pa.list_(pa.int32()))], ["toxic", "has"])
 
-    found = rows.mapInArrow(examples, "toxic int, has array<int>").groupBy("toxic", "has").count().collect()
-    x, y, n = np.zeros((len(found), len(features))), np.array([r["toxic"] for r in found]), np.array([r["count"] for r in found])
-    for k, r in enumerate(found):
-        x[k, r["has"]] = 1
-    weights, bias = fit_logistic(np.repeat(x, n, axis=0), np.repeat(y, n)) if len(found) else (np.zeros(0), 0.0)
+    if len(features):
+        found = rows.mapInArrow(examples, "toxic int, has array<int>").groupBy("toxic", "has").count()
+        weights, bias = fit_logistic(found, len(features), n_toxic + n_clean)
+    else:
+        weights, bias = np.zeros(0), float(np.log((n_toxic + 0.5) / (n_clean + 0.5)))
     return Model(letters, lexicon, features, weights, bias)
 
 
