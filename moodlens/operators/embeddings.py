@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from moodlens.session import materialize
 
 ROW = "_row"
+# Groups have at most 2 to this power neighbouring rows.
+GROUP_BITS = 14
 
 
 def numbered(df: DataFrame, name: str) -> DataFrame:
@@ -23,17 +27,36 @@ def add_vector_sum(rows: DataFrame, tokens: Column, vectors: DataFrame, name: st
 
     Repeated tokens count each time and unknown ones add nothing; with none known the sum is
     zeros. Null tokens give null. A word listed twice in ``vectors`` (word, vector) has its
-    smallest vector. Spark joins the tokens to the table and adds up the vectors that meet
-    in a task before it shuffles them.
+    smallest vector. Each group of neighbouring rows gets the vector of every word in it once,
+    so that vectors don't travel for each token.
     """
     known = vectors.where(F.col("word").isNotNull() & F.col("vector").isNotNull())
     first = known.select(F.size("vector")).first()
-    table = known.groupBy("word").agg(F.min("vector").alias("_v")).select(
-        "word", array_to_vector(F.col("_v").cast("array<double>")).alias("_v"))
-    words = rows.select(ROW, F.explode(tokens).alias("word"))
-    sums = words.join(table, "word").groupBy(ROW).agg(
-        Summarizer.sum(F.col("_v")).alias("_sum"), F.count(F.lit(1)).cast("int").alias("_known"))
-    sums = sums.select(ROW, vector_to_array("_sum").alias("_sum"), "_known")
-    zeros = F.array_repeat(F.lit(0.0), first[0] if first else 0)
-    summed = F.struct(F.coalesce("_sum", zeros).alias("sum"), F.coalesce("_known", F.lit(0)).alias("n_known"))
-    return rows.join(sums, ROW, "left").withColumn(name, F.when(tokens.isNotNull(), summed)).drop("_sum", "_known")
+    width = first[0] if first else 0
+    table = known.groupBy("word").agg(F.min("vector").alias("_v"))
+    group = F.shiftright(ROW, GROUP_BITS)
+    grouped = rows.withColumns({"_group": group, "_tokens": tokens})
+    words = rows.select(group.alias("_near"), F.explode(tokens).alias("word")).distinct()
+
+    def add(texts: pa.Table, found: pa.Table) -> pa.Table:
+        lists = pa.concat_arrays(texts.column("_tokens").chunks)
+        coded = lists.flatten().dictionary_encode()
+        place = pc.index_in(coded.dictionary, value_set=found.column("word")).fill_null(len(found)).to_numpy()
+        at = place[coded.indices.to_numpy()]
+        row = np.repeat(np.arange(len(texts)), pc.list_value_length(lists).fill_null(0).to_numpy())
+        # The last vector, zeros, is that of unknown words.
+        table = np.zeros((len(found) + 1, width))
+        table[:-1] = found.column("_v").combine_chunks().flatten().to_numpy().reshape(len(found), width)
+        sums = np.zeros((len(texts), width))
+        for k in range(0, len(at), 8192):
+            own = row[k : k + 8192]
+            begins = np.flatnonzero(np.diff(own, prepend=-1))
+            sums[own[begins]] += np.add.reduceat(table[at[k : k + 8192]], begins)
+        n_known = np.bincount(row[at < len(found)], minlength=len(texts))
+        offsets = pa.array(np.arange(len(texts) + 1) * width, pa.int32())
+        out = texts.drop_columns(["_group", "_tokens"]).append_column("_sum", pa.ListArray.from_arrays(offsets, pa.array(sums.ravel())))
+        return out.append_column("_known", pa.array(n_known, pa.int32()))
+
+    schema = StructType([*rows.schema, *rows.sparkSession.createDataFrame([], "_sum array<double>, _known int").schema])
+    summed = grouped.groupBy("_group").cogroup(words.join(table, "word").groupBy("_near")).applyInArrow(add, schema)
+    return summed.withColumn(name, F.when(tokens.isNotNull(), F.struct(F.col("_sum").alias("sum"), F.col("_known").alias("n_known")))).drop("_sum", "_known")

@@ -45,6 +45,14 @@ def test_summed_vectors_count_unknown_tokens(spark):
     assert out[4].mean == pytest.approx([5.0 / 3, 8.0 / 3]) and out[4].k == 3
 
 
+def test_vectors_are_not_shuffled_for_each_token(spark):
+    vectors = spark.createDataFrame([("a", [1.0] * 50), ("b", [2.0] * 50)], "word string, vector array<float>")
+    docs = spark.range(40_000).select(F.array(*[F.lit(x) for x in "abba"]).alias("t"), "id")
+    summed = add_vector_sum(numbered(docs.coalesce(1), "many-docs"), F.col("t"), vectors, "s")
+    assert "Summarizer" not in (plan := summed._jdf.queryExecution().toString()) and "FlatMapCoGroupsInArrow" in plan
+    assert summed.where("s.n_known = 4 and s.sum[49] = 6").count() == 40_000
+
+
 def test_cosine_edges(spark):
     df = spark.createDataFrame([([1.0, 0.0], [2.0, 0.0]), ([0.0, 0.0], [1.0, 1.0]), (None, [1.0, 1.0])],
                                "a array<double>, b array<double>")
