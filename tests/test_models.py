@@ -60,6 +60,16 @@ def test_vocabulary_keeps_the_most_frequent_words(spark):
         assert {r.word for r in MD.vector_table(model).collect()} == set(words)
 
 
+def test_word_vectors_take_no_more_tasks_than_cores(spark):
+    # Made-up texts on two topics that share no word.
+    r, topics = random.Random(5), ("soup bread cheese salad wine".split(), "goal match team coach ball".split())
+    tokens = spark.createDataFrame([([r.choice(topics[k % 2]) for _ in range(12)],) for k in range(2000)], "tokens array<string>")
+    model = MD.fit_word_vectors(tokens, size=10, window=5, rows_per_partition=10)
+    assert model.getOrDefault("numPartitions") == spark.sparkContext.defaultParallelism
+    near = {w: [x.word for x in model.findSynonyms(w, 4).collect()] for topic in topics for w in topic}
+    assert all(set(near[w]) | {w} == set(topic) for topic in topics for w in topic)
+
+
 def test_calibration_and_validation_use_one_saved_training(spark, sf001):
     before = model_jobs.saved_models(spark, sf001)
     if before is None:
