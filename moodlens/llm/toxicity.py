@@ -211,7 +211,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     """
     known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("int").alias("toxic"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    rows = materialize(texts.join(known, "id").select("text", "toxic"), "labelled-texts")
+    # Labels grow with the documents, so they are never sent whole to every executor.
+    rows = materialize(texts.join(known.hint("merge"), "id").select("text", "toxic"), "labelled-texts")
 
     def pairs(batches):
         for batch in batches:
@@ -233,9 +234,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         for batch in batches:
             for part, texts in text_slices(batch):
                 text, hashes = word_sets(texts, letters, lexicon, cache)
-                text, hashes = np.unique(np.stack([text, hashes.view(np.int64)]), axis=1)
+                values, which = np.unique(hashes.view(np.int64), return_inverse=True)
+                text, which = np.divmod(np.unique(text * len(values) + which), max(1, len(values)))
                 toxic = part.column("toxic").to_numpy()[text]
-                values, which = np.unique(hashes, return_inverse=True)
                 yield pa.record_batch([pa.array(values), pa.array(np.bincount(which, toxic, len(values)).astype(np.int64)), pa.array(np.bincount(which, 1 - toxic, len(values)).astype(np.int64))], ["word", "toxic", "clean"])
 
     n_toxic, n_clean = rows.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.coalesce(F.sum(1 - F.col("toxic")), F.lit(0))).first()
@@ -255,7 +256,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
                 yield pa.record_batch([part.column("toxic"), pa.array([np.flatnonzero(x).tolist() for x in has], pa.list_(pa.int32()))], ["toxic", "has"])
 
     if len(features):
-        found = rows.mapInArrow(examples, "toxic int, has array<int>").groupBy("toxic", "has").count()
+        # Written once, as every pass of the fit reads them.
+        found = materialize(rows.mapInArrow(examples, "toxic int, has array<int>").groupBy("toxic", "has").count(), "toxicity-examples")
         weights, bias = fit_logistic(found, len(features), n_toxic + n_clean)
     else:
         weights, bias = np.zeros(0), float(np.log((n_toxic + 0.5) / (n_clean + 0.5)))
