@@ -161,8 +161,9 @@ def word_sets(texts: list[bytes], letters: np.ndarray, lexicon: dict[str, float]
     """Text and hash of every word of every text, plain or restored, and of its stems."""
     restored = []
     for own in disguised(texts):
-        for word in own - cache.keys():
-            cache[word] = plain(word, letters, lexicon)
+        for word in own:
+            if word not in cache:
+                cache[word] = plain(word, letters, lexicon)
         restored.append(b" ".join(cache[w] for w in own))
     if len(cache) > 200_000:
         cache.clear()
