@@ -43,7 +43,7 @@ HUMAN_OPENING = "The video shows"
 
 MIN_CLEAN_TOKENS = 3
 
-_CLITIC_AT_END = r"(\S)(n't|'s|'m|'re|'ve|'ll|'d)(?= |$)"
+CLITIC_AT_END = r"(\S)(n't|'s|'m|'re|'ve|'ll|'d)(?= |$)"
 
 
 def _col(c: Column | str) -> Column:
@@ -57,7 +57,7 @@ def normalize(text: Column | str) -> Column:
 
 def tokenize(normalized: Column | str) -> Column:
     """Split normalised text into tokens, detaching one final clitic per token."""
-    detached = F.regexp_replace(_col(normalized), _CLITIC_AT_END, "$1 $2")
+    detached = F.regexp_replace(_col(normalized), CLITIC_AT_END, "$1 $2")
     return F.filter(F.split(detached, " "), lambda t: t != "")
 
 

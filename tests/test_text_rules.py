@@ -60,6 +60,20 @@ def test_cleaner_stages(spark):
     assert rows[2].k is None and rows[2].l is None and rows[2].c is None
 
 
+def test_clean_takes_all_stages_in_one(spark):
+    stop = spark.createDataFrame([("the",), ("isn't",), (None,)], "word string")
+    lex = spark.createDataFrame([("cats", "cat"), ("bbs", "bb"), ("lost", None), ("the", "article"), ("odd", "two words")], "form string, lemma string")
+    c = TextCleaner(stop, lex)
+    texts = ["The CATS'll isn't's one two three", "bbs lost one two", "bbs lost odd one two", "n't 's rock'n'roll ''s café x😀y\nz", "'s's a'd've b c",
+             "Kelvin one two", "", "   ", None, "one two", " one  two\tthree ", "'' ' '''", "İstanbul'dan gelen I'm"]
+    df = spark.createDataFrame(list(enumerate(texts)), "k int, v string").coalesce(1)
+    rows = df.select("k", c.clean("v").alias("one"), T.join_min_tokens(c.terms("v")).alias("staged")).orderBy("k").collect()
+    assert [r.one for r in rows] == [r.staged for r in rows]
+    assert rows[0].one == "cat one two three" and rows[10].one == "one two three"
+    plan = df.select(c.clean("v"))._jdf.queryExecution().executedPlan().toString()
+    assert "regexp_replace" not in plan and "filter(" not in plan
+
+
 def test_stars_to_polarity(spark):
     values = [(1.0,), (2.0,), (2.5,), (3.0,), (4.0,), (5.0,), (0.5,), (None,), (float("nan"),)]
     df = spark.createDataFrame(values, "s double")
