@@ -61,7 +61,7 @@ def validate(attached: DataFrame, cleaner: TextCleaner, vectors: DataFrame) -> D
     cleaned = clean_both(attached, cleaner)
     summed = numbered(cleaned, "cleaned-summaries")
     for text in ("summary_clean", "human_clean"):
-        summed = add_vector_sum(summed, T.split_clean(text), vectors, f"_{text}")
+        summed = add_vector_sum(summed, F.col(text), vectors, f"_{text}")
     similarity = cosine(F.col("_summary_clean.sum"), F.col("_human_clean.sum"))
     return summed.select(*cleaned.columns, similarity.alias("similarity"))
 
@@ -96,7 +96,7 @@ def agreement(resolved: DataFrame, cleaner: TextCleaner, vectors: DataFrame) ->
     added up once, however many pairs it is in; similarity is that of ``validate``.
     """
     texts = resolved.where(F.col("video_id").isNotNull()).select("annotation_id", "video_id", "annotator", clean_human(cleaner).alias("clean"))
-    summed = add_vector_sum(numbered(texts, "cleaned-annotations"), T.split_clean("clean"), vectors, "_added")
+    summed = add_vector_sum(numbered(texts, "cleaned-annotations"), F.col("clean"), vectors, "_added")
     rows = materialize(summed.select("annotation_id", "video_id", "annotator", F.col("_added.sum").alias("sum")), "annotation-vectors")
     pairs = rows.alias("a").join(rows.alias("b"), F.expr("a.video_id = b.video_id and a.annotation_id < b.annotation_id and a.annotator != b.annotator"))
     return pairs.select(
@@ -117,7 +117,7 @@ def describer_quality(snapshots: DataFrame, captions: DataFrame, annotations: Da
 
     def vectors_of(texts: DataFrame, name: str) -> DataFrame:
         known = numbered(texts.where(F.col("clean").isNotNull()), name)
-        summed = add_vector_sum(known, T.split_clean("clean"), vectors, "_added")
+        summed = add_vector_sum(known, F.col("clean"), vectors, "_added")
         return summed.select(*[c for c in texts.columns if c != "clean"], F.col("_added.sum").alias(name))
 
     described = captions.where(ok).join(compared, "video_id", "left_semi")

@@ -53,6 +53,14 @@ def test_vectors_are_not_shuffled_for_each_token(spark):
     assert summed.where("s.n_known = 4 and s.sum[49] = 6").count() == 40_000
 
 
+def test_texts_travel_once_with_their_vectors(spark):
+    vectors = spark.createDataFrame([("a", [1.0]), ("b", [2.0])], "word string, vector array<float>")
+    docs = spark.createDataFrame([("x", "a b a"), ("y", None), ("z", "c")], "name string, t string")
+    summed = add_vector_sum(numbered(docs, "texts"), F.col("t"), vectors, "s", spent=["t"])
+    assert summed.columns == ["name", ROW, "s"]
+    assert _sorted(summed.select("name", "s.sum", "s.n_known"), 0) == [("x", [4.0], 3), ("y", None, None), ("z", [0.0], 0)]
+
+
 def test_cosine_edges(spark):
     df = spark.createDataFrame([([1.0, 0.0], [2.0, 0.0]), ([0.0, 0.0], [1.0, 1.0]), (None, [1.0, 1.0])],
                                "a array<double>, b array<double>")
