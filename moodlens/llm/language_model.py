@@ -127,12 +127,23 @@ class Parameters:
         return self.one.take(contexts[0], axis=0) + self.two.take(contexts[1], axis=0)
 
 
-def _climb(values: np.ndarray, seen: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
+def _distinct(rows: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different rows, in any order, and which of them each row is. Takes no sort: ``places``
+    has room for a number at every row, of any value."""
+    order = np.arange(len(rows), dtype=places.dtype)
+    places[rows] = order
+    last = places.take(rows)
+    lasts = last == order
+    return rows[lasts], (np.cumsum(lasts) - 1).take(last)
+
+
+def _climb(values: np.ndarray, seen: np.ndarray, rows: np.ndarray, steps: np.ndarray, places: np.ndarray) -> None:
     """Add the steps to their rows, scaled by the squares ``seen`` so far. Rows may repeat."""
     width, all_rows = values.shape[1], len(values) < 2 * len(rows)
-    touched, which = (np.arange(len(values)), rows) if all_rows else np.unique(rows, return_inverse=True)
-    places = (which * width + np.arange(width)[:, None]).ravel()
-    total = np.bincount(places, steps.T.ravel(), len(touched) * width).reshape(-1, width).astype("f4")
+    touched, which = (np.arange(len(values)), rows) if all_rows else _distinct(rows, places)
+    total = np.empty((len(touched), width), "f4")
+    for k, column in enumerate(steps.T.astype(float)):
+        total[:, k] = np.bincount(which, column, len(touched))
     if all_rows:
         seen += total * total
         values += np.float32(STEP) * total / np.sqrt(seen)
@@ -156,7 +167,7 @@ def train(model: Parameters, contexts: np.ndarray, units: np.ndarray, vocabulary
     cumulative, class_cumulative = np.concatenate([[0], np.cumsum(shares)]), np.cumsum(class_shares)
     class_noise = np.log(NOISE * class_shares).astype("f4")
     noise_log = np.log(NOISE_IN_CLASS * shares / class_shares[vocabulary.class_of]).astype("f4")
-    several = np.diff(bounds) > 1
+    several, places = np.diff(bounds) > 1, np.empty(len(model.unit), np.int32)
     for at in range(0, len(units), BATCH):
         context, unit = contexts[:, at : at + BATCH], units[at : at + BATCH]
         predicted, group = model.predict(context), vocabulary.class_of[unit]
@@ -176,11 +187,11 @@ def train(model: Parameters, contexts: np.ndarray, units: np.ndarray, vocabulary
             own_taken = _miss(noise_log[others] - np.einsum("ij,ikj->ik", here, targets))
             back[inside] += own_miss[:, None] * target - np.einsum("ik,ikj->ij", own_taken, targets)
             steps = np.concatenate([own_miss[:, None] * here, (-own_taken[:, :, None] * here[:, None, :]).reshape(-1, here.shape[1])])
-            _climb(model.unit, state[2], np.concatenate([own, others.ravel()]), steps)
+            _climb(model.unit, state[2], np.concatenate([own, others.ravel()]), steps, places)
         back[:, -1] = 0
-        _climb(model.one, state[0], context[0], back)
-        _climb(model.two, state[1], context[1], back)
-        _climb(model.group, state[3], np.concatenate([group, noise]), group_steps)
+        _climb(model.one, state[0], context[0], back, places)
+        _climb(model.two, state[1], context[1], back, places)
+        _climb(model.group, state[3], np.concatenate([group, noise]), group_steps, places)
 
 
 def _log_total(predicted: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -203,8 +214,9 @@ def log10_probabilities(model: Parameters, vocabulary: Vocabulary, contexts: np.
     # Most contexts repeat, and their classes are normalised once.
     _, first, which = np.unique(contexts[0] * len(model.unit) + contexts[1], return_index=True, return_inverse=True)
     out = np.einsum("ij,ij->i", predicted, model.group[group]) - _log_total(predicted[first], model.group[1:])[which]
-    order = np.argsort(group, kind="stable")
-    ends = np.searchsorted(group[order], np.arange(len(vocabulary.classes)))
+    # Small numbers are sorted in linear time.
+    order = np.argsort(group.astype(np.min_scalar_type(len(vocabulary.classes))), kind="stable")
+    ends = np.concatenate([[0], np.cumsum(np.bincount(group, minlength=len(vocabulary.classes) - 1))])
     for k in np.flatnonzero((np.diff(vocabulary.classes) > 1) & (np.diff(ends) > 0)):
         rows, members = order[ends[k] : ends[k + 1]], model.unit[vocabulary.classes[k] : vocabulary.classes[k + 1]]
         here = predicted[rows]
@@ -218,6 +230,14 @@ def contexts_of(units: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.stack([np.where(place >= k, np.roll(units, k), 0) for k in (1, 2)])
 
 
+def count_pairs(text: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different pairs of a text and a word, in order, and how often each occurs."""
+    order = np.lexsort((words, text))
+    pairs = np.stack([text[order], words[order]])
+    begins = np.flatnonzero(np.concatenate([np.ones(min(1, len(order)), bool), (pairs[:, 1:] != pairs[:, :-1]).any(axis=0)]))
+    return pairs[:, begins], np.diff(begins, append=len(order))
+
+
 def _only_text(docs: DataFrame, text_col: str, *more: Column) -> DataFrame:
     return docs.select(*more, F.col(text_col).cast("binary").alias("text"))
 
@@ -355,7 +375,7 @@ def score_texts(docs: DataFrame, is_training: Column, part: Column, id_col: str
                 by_text = lambda values: np.bincount(text, values, len(texts))
                 base = by_text(common) - counts * base_total
                 own = by_text(log10_probabilities(model, vocabulary, contexts_of(units, counts), units) - np.where(shared, vocabulary.totals[units], 0))
-                rare, n = np.unique(np.stack([text[~known], hashes[~known].view(np.int64)]), axis=1, return_counts=True)
+                rare, n = count_pairs(text[~known], hashes[~known].view(np.int64))
                 none, rows = [None] * len(texts), row + np.arange(len(texts))
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(rows), pa.array(none, pa.int64()), pa.array(counts), pa.array(by_text(known).astype(np.int64)), pa.array(base), pa.array(own)], schema.names)
                 blank = pa.nulls(len(n), pa.float64())
