@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodlens.operators import models as MD
+from moodlens.operators import perceptron
 from moodlens.plans import model_jobs
+from moodlens.session import materialize
 from moodlens.sources.tables import read_table
 
 
@@ -48,6 +50,34 @@ def test_classifier_needs_few_passes(spark):
     assert MD.accuracy_of(MD.predict(model, known)) > 0.95
 
 
+def test_networks_trained_together_read_the_rows_once(spark, monkeypatch):
+    # Made-up points in two classes.
+    r = random.Random(4)
+    rows = [([r.gauss(k % 2, 0.3), r.gauss(0, 1)], float(k % 2)) for k in range(600)]
+    known = spark.createDataFrame(rows, "features array<double>, label double").repartition(1)
+    written = []
+    monkeypatch.setattr(perceptron, "materialize", lambda df, name: written.append(name) or materialize(df, name))
+    sizes = [[2, 3, 2], [2, 4, 4, 2]]
+    together = MD.fit_classifiers(known, sizes, max_iter=4, partitions=1)
+    assert len(written) == 1
+    for layers, model in zip(sizes, together, strict=True):
+        assert list(model.getLayers()) == layers
+        alone = MD.fit_classifier(known, layers, max_iter=4, partitions=1)
+        assert model.weights.toArray() == pytest.approx(alone.weights.toArray(), rel=1e-4, abs=1e-5)
+        assert MD.accuracy_of(MD.predict(model, known)) > 0.9
+
+
+def test_predictions_are_those_of_the_saved_kind_of_model(spark, features):
+    model = MD.fit_classifier(features, [8, 6, 2], max_iter=5)
+    ours = MD.predict(model, features.limit(7)).select("features", "probability", "prediction").collect()
+    for r in ours:
+        assert r.probability == pytest.approx(model.predictProbability(r.features).toArray(), abs=1e-12)
+        assert r.prediction == model.predict(r.features)
+    # A row has the same result among any others.
+    alone = MD.predict(model, features.limit(1)).first()
+    assert alone.probability in [r.probability for r in ours if r.features == alone.features]
+
+
 def test_model_name():
     assert MD.model_name([100, 200, 3], 0.5) == "mlp_layers100_200_3_ac_0.5"
 
